@@ -74,9 +74,10 @@ def overlapping_pairs(versions: DataFrame, key: str, start: str, end: str) -> Da
     """
     v = versions.where(F.col(end).isNotNull()).select(key, F.col(start).alias("s"), F.col(end).alias("e"))
     w = Window.partitionBy(key).orderBy("s", "e")
-    flagged = v.where(
+    flagged = v.withColumn("_overlaps", (
         (F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("s"))
-        | (F.min("s").over(w.rowsBetween(1, Window.unboundedFollowing)) <= F.col("e")))
+        | (F.min("s").over(w.rowsBetween(1, Window.unboundedFollowing)) <= F.col("e"))
+    )).where(F.col("_overlaps")).drop("_overlaps")
     a = flagged.select(key, F.col("s").alias("first_start"), F.col("e").alias("first_end"))
     b = flagged.select(key, F.col("s").alias("second_start"), F.col("e").alias("second_end"))
     pairs = a.join(b, key).where(

@@ -78,7 +78,7 @@ class Warehouse:
         if partition_by:
             df.hint("rebalance", *partition_by).write.mode("overwrite") \
                 .partitionBy(*partition_by).parquet(staging)
-            counts = self._slice_counts(staging, partition_by)
+            counts = self._slice_counts(staging, partition_by, df.schema)
         else:
             df.write.mode("overwrite").parquet(staging)
             counts = {}
@@ -86,11 +86,11 @@ class Warehouse:
         self._move(staging, self.path(table))
         return counts
 
-    def _slice_counts(self, path: str, partition_by: Sequence[str]) -> dict[tuple, int]:
+    def _slice_counts(self, path: str, partition_by: Sequence[str], schema: T.StructType) -> dict[tuple, int]:
         """Rows per partition slice of a written folder, keyed by the slices' text values."""
         if not self.exists(path):
             return {}
-        rows = (self.spark.read.parquet(path).groupBy(*partition_by)
+        rows = (self.spark.read.schema(schema).parquet(path).groupBy(*partition_by)
                 .agg(F.count(F.lit(1)).alias("n")).collect())
         return {tuple(_fmt(r[c]) for c in partition_by): r["n"] for r in rows}
 
@@ -114,7 +114,7 @@ class Warehouse:
         staging = self._staging(table)
         (df.hint("rebalance", *partition_by)
            .write.mode("overwrite").partitionBy(*partition_by).parquet(staging))
-        counts = self._slice_counts(staging, partition_by)
+        counts = self._slice_counts(staging, partition_by, df.schema)
         target = self.path(table)
         for key in slices:
             rel = "/".join(f"{c}={_fmt(v)}" for c, v in zip(partition_by, key))
