@@ -30,12 +30,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from saldo.functions.ledger import side_sign
 from saldo.functions.money import convert
 from saldo.operators.temporal import day, exact_rates, explode_days, interval_rates
 from saldo.schemas import MONEY
 
+DELTA = DecimalType(24, 8)
+
 ONE_DAY = dt.timedelta(days=1)
 
 
@@ -80,10 +83,13 @@ def roll_forward(seed: DataFrame, amounts: DataFrame, accounts: DataFrame, rates
                                F.lit(" has two versions valid on "), F.col("on_date").cast("string"))),
     ).otherwise(side_sign(F.col("char_type"))))
 
-    delta = F.col("_sign") * (F.coalesce("debet_amount", F.lit(0)) - F.coalesce("credit_amount", F.lit(0)))
+    # A day's signed delta fits decimal(24,8), so the running sum is decimal(34,8) and adding the
+    # seed stays at scale 8; a wider sum would make Spark drop decimal places to fit 38 digits.
+    delta = (F.col("_sign") * (F.coalesce("debet_amount", F.lit(0)) - F.coalesce("credit_amount", F.lit(0)))
+             ).cast(DELTA)
     running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rolled = (checked
-              .withColumn("_s", F.sum(F.coalesce(delta, F.lit(0))).over(running))
+              .withColumn("_s", F.sum(F.coalesce(delta, F.lit(0).cast(DELTA))).over(running))
               .withColumn("_b", F.last(F.when(F.col("_sign").isNull(), F.col("_s")), ignorenulls=True)
                           .over(running)))
     balance = (F.when(F.col("_sign").isNull(), F.lit(None))
