@@ -7,15 +7,28 @@ from pyspark.sql import functions as F
 
 # Row bound under which a dimension side is shipped to every task.
 DEFAULT_BROADCAST_ROWS = 200_000
+# Estimated plan size under which a side is broadcast without counting it.
+ESTIMATE_BYTES = 8 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it holds at most ``max_rows`` rows, else unchanged.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df``'s optimized plan, in bytes."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap however
-    large ``df`` is.  Beyond the bound the join falls back to a shuffle join
-    that adaptive execution may still turn into a broadcast at run time.
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, counted: bool = False) -> DataFrame:
+    """``df`` marked for broadcast if it is known to be small, else unchanged.
+
+    A side whose estimated size is under a few megabytes is broadcast at once:
+    scans, filters and aggregates never make a table larger than the file
+    sizes the estimate starts from.  Sides produced by exploding rows, whose
+    estimate can undercount (``counted=True``), or with a large estimate, are
+    counted up to ``max_rows + 1`` rows, which stays cheap however large they
+    are.  Beyond the bound the join stays a shuffle join, which adaptive
+    execution may still turn into a broadcast once actual sizes are known.
     """
+    if not counted and estimated_bytes(df) <= ESTIMATE_BYTES:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -108,4 +108,4 @@ def interval_rates(rates: DataFrame, first: dt.date, last: dt.date) -> DataFrame
         F.count(F.lit(1)).alias("intervals"), F.max("reduced_cource").alias("_rate"))
     return bounded_broadcast(cal.select(
         "currency_rk", "on_date", "intervals",
-        F.when(F.col("intervals") == 1, F.col("_rate")).alias("rate")))
+        F.when(F.col("intervals") == 1, F.col("_rate")).alias("rate")), counted=True)
