@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saldo.functions.ledger import ledger_prefix, side_sign
-from saldo.operators.lookups import single_version_by_day
+from saldo.operators.lookups import require_single_version, single_version_by_day
 from saldo.operators.temporal import day, explode_days, overlapping_pairs
 from saldo.operators.turnover import in_range, posting_legs
 from saldo.schemas import ACTIVE, MONEY, PASSIVE, WIDE_MONEY, TableSpec
@@ -89,9 +89,10 @@ def late_postings(postings: DataFrame) -> DataFrame:
 def turnover_by_ledger_day(turnover: DataFrame, accounts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Daily rouble turnover summed per second-order ledger account of the version valid that day."""
     versions = single_version_by_day(accounts, first, last).select(
-        "account_rk", "on_date", ledger_prefix(F.col("account_number")).alias("ledger_account"))
+        "account_rk", "on_date", "versions", ledger_prefix(F.col("account_number")).alias("ledger_account"))
     rows = turnover.where((F.col("on_date") >= day(first)) & (F.col("on_date") <= day(last)))
-    return (rows.join(versions, ["account_rk", "on_date"])
+    mapped = require_single_version(rows.join(versions, ["account_rk", "on_date"]), ["ledger_account"])
+    return (mapped
             .groupBy("on_date", "ledger_account")
             .agg(F.count(F.lit(1)).alias("accounts"),
                  F.sum("debet_amount_rub").cast(WIDE_MONEY).alias("debet_amount_rub"),
@@ -122,7 +123,9 @@ def monthly_turnover_by_currency(turnover_with_currency: DataFrame) -> DataFrame
 
 def rate_coverage_gaps(rates: DataFrame, accounts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Runs of days in [first, last] on which a used currency has no interval rate."""
-    used = (accounts.where((F.col("data_actual_date") <= day(last)) & (F.col("data_actual_end_date") >= day(first)))
+    valid_in_span = F.col("data_actual_end_date").isNotNull() & (
+        F.greatest("data_actual_date", day(first)) <= F.least("data_actual_end_date", day(last)))
+    used = (accounts.where(valid_in_span)
             .select("currency_rk").distinct()
             .join(rates.select("currency_rk").distinct(), "currency_rk"))
     days = used.select("currency_rk", F.explode(F.sequence(day(first), day(last))).alias("on_date"))
@@ -209,8 +212,8 @@ def currency_source_mismatch(snapshots: DataFrame, accounts: DataFrame, on: dt.d
     """Accounts whose latest snapshot currency differs from the currency of their version valid on ``on``."""
     snap = snapshots.groupBy("account_rk").agg(F.max_by("currency_rk", "on_date").alias("snapshot_currency_rk"))
     version = single_version_by_day(accounts, on, on).select(
-        "account_rk", F.col("currency_rk").alias("version_currency_rk"))
-    both = snap.join(version, "account_rk")
+        "account_rk", "on_date", "versions", F.col("currency_rk").alias("version_currency_rk"))
+    both = require_single_version(snap.join(version, "account_rk"), ["version_currency_rk"])
     return both.where(~F.col("snapshot_currency_rk").eqNullSafe(F.col("version_currency_rk"))).select(
         "account_rk", "snapshot_currency_rk", "version_currency_rk")
 
@@ -287,9 +290,10 @@ def distinct_counterparties(postings: DataFrame, rsd: float = 0.01) -> DataFrame
 def balance_quantiles(balances: DataFrame, accounts: DataFrame, on: dt.date, accuracy: int = 10_000) -> DataFrame:
     """Per ledger account: approximate median and 90th percentile of the day's rouble balances."""
     versions = single_version_by_day(accounts, on, on).select(
-        "account_rk", ledger_prefix(F.col("account_number")).alias("ledger_account"))
-    rows = balances.where((F.col("on_date") == day(on)) & F.col("balance_out_rub").isNotNull()) \
-        .join(versions, "account_rk")
+        "account_rk", "on_date", "versions", ledger_prefix(F.col("account_number")).alias("ledger_account"))
+    rows = require_single_version(
+        balances.where((F.col("on_date") == day(on)) & F.col("balance_out_rub").isNotNull())
+        .join(versions, ["account_rk", "on_date"]), ["ledger_account"])
     return rows.groupBy("ledger_account").agg(
         F.count(F.lit(1)).alias("accounts"),
         F.percentile_approx("balance_out_rub", 0.5, accuracy).cast(MONEY).alias("p50"),

@@ -63,23 +63,31 @@ def versions_by_day(accounts: DataFrame, first: dt.date, last: dt.date) -> DataF
 
 
 def single_version_by_day(accounts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Per account and day: the valid version; two valid versions fail the job.
+    """Per account and day: the valid version's columns and the count of valid versions.
 
-    Every version column carries the check, so whichever column a caller
-    keeps, the check stays in the plan.
+    Callers join this to the rows that use a version and then apply
+    :func:`require_single_version`, so only rows that actually depend on an
+    ambiguous version fail the job.
     """
     per_day = versions_by_day(accounts, first, last)
-    fail = F.raise_error(F.concat(F.lit("account "), F.col("account_rk").cast("string"),
-                                  F.lit(" has two versions valid on "), F.col("on_date").cast("string")))
+    return per_day.select(
+        "account_rk", "on_date", "versions",
+        *[F.col(f"v.{c}").alias(c) for c in ("account_number", "char_type", "currency_rk", "currency_code")])
 
-    def checked(name: str, type_: str):
-        return F.when(F.col("versions") > 1, fail.cast(type_)).otherwise(F.col(f"v.{name}")).alias(name)
 
-    return per_day.select(
-        "account_rk", "on_date",
-        checked("account_number", "string"), checked("char_type", "string"),
-        checked("currency_rk", "bigint"), checked("currency_code", "string"),
-    )
+def require_single_version(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Fail the job on any row whose account has two versions valid that day.
+
+    The check is folded into each of ``columns``, so whichever of them a
+    caller keeps, the check stays in the plan.
+    """
+    fail = F.raise_error(F.concat(F.lit("account "), F.col("account_rk").cast("string"),
+                                  F.lit(" has two versions valid on "), F.col("on_date").cast("string")))
+    checked = rows
+    for name in columns:
+        type_ = rows.schema[name].dataType
+        checked = checked.withColumn(name, F.when(F.col("versions") > 1, fail.cast(type_)).otherwise(F.col(name)))
+    return checked.drop("versions")
 
 
 def turnover_by_currency_class(turnover: DataFrame, accounts: DataFrame, as_of: dt.date) -> DataFrame:

@@ -56,10 +56,15 @@ def pick_version_per_period(versions: DataFrame, key: str, start: str, period_co
 
 def explode_days(df: DataFrame, start: str, end: str, first: dt.date, last: dt.date,
                  day_col: str = "on_date") -> DataFrame:
-    """One row per day of each interval inside [first, last]; null ends and empty overlaps drop out."""
+    """One row per day of each interval inside [first, last].
+
+    Null ends, intervals outside the range and inverted intervals (start after
+    end) contain no day and drop out; ``sequence`` would count them backwards.
+    """
     lo, hi = day(first), day(last)
-    inside = df.where((F.col(start) <= hi) & (F.col(end) >= lo))
-    days = F.sequence(F.greatest(F.col(start), lo), F.least(F.col(end), hi))
+    from_day, to_day = F.greatest(F.col(start), lo), F.least(F.col(end), hi)
+    inside = df.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (from_day <= to_day))
+    days = F.sequence(from_day, to_day)
     return inside.select("*", F.explode(days).alias(day_col))
 
 
@@ -72,7 +77,7 @@ def overlapping_pairs(versions: DataFrame, key: str, start: str, end: str) -> Da
     Only flagged intervals enter the self-join that lists the pairs, so
     non-overlapping histories, however long, never meet in a join.
     """
-    v = versions.where(F.col(end).isNotNull()).select(key, F.col(start).alias("s"), F.col(end).alias("e"))
+    v = versions.where(F.col(start) <= F.col(end)).select(key, F.col(start).alias("s"), F.col(end).alias("e"))
     w = Window.partitionBy(key).orderBy("s", "e")
     flagged = v.withColumn("_overlaps", (
         (F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("s"))
