@@ -50,7 +50,12 @@ def parsed_dates(lines: DataFrame) -> DataFrame:
 
 
 def _earlier_repeats(rows: DataFrame, group: list[str]) -> DataFrame:
-    """Lines whose ``group`` value equals that of an earlier line (file name, then line number)."""
+    """Lines whose ``group`` value equals that of an earlier line (file name, then line number).
+
+    The first position per group is found by aggregation (partially on the
+    map side), so a value shared by a large share of lines never gathers them
+    in one task.
+    """
     first = rows.groupBy(*group).agg(F.min("_pos").alias("_first"))
     return rows.join(first, group).where(F.col("_pos") > F.col("_first")).select("file_name", "line_no")
 
@@ -70,22 +75,17 @@ def _conflicting_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     return flagged.select("file_name", "line_no")
 
 
-def quality_findings(lines: DataFrame) -> DataFrame:
-    """One row per extract line and finding."""
-    rows = data_lines(decoded_lines(lines)).withColumn(
-        "_pos", F.struct(F.col("file_name").alias("file"), F.col("line_no").alias("row")))
-    found = []
-
-    def tag(df: DataFrame, finding: str) -> None:
-        found.append(df.select("file_name", "line_no", F.lit(finding).alias("finding")))
+def _key_text():
+    """The line's key fields as one text value, per extract; null for extracts without a key."""
+    key = F.lit(None).cast("string")
+    for extract, cols in KEY_COLUMNS.items():
+        text = F.to_json(F.array(*[F.coalesce(field(c), F.lit("")) for c in cols]))
+        key = F.when(F.col("extract") == extract, text).otherwise(key)
+    return key
 
-    tag(_earlier_repeats(rows, ["extract", "text"]), "repeated_line")
-    for extract, key in KEY_COLUMNS.items():
-        part = rows.where(F.col("extract") == extract).select(
-            "file_name", "line_no", "text", "_pos",
-            *[F.coalesce(field(k), F.lit("")).alias(f"_k{i}") for i, k in enumerate(key)])
-        tag(_conflicting_keys(part, [f"_k{i}" for i in range(len(key))]), "repeated_key")
 
+def _line_findings():
+    """Findings that depend on one line alone, as an array of finding names."""
     amounts = {"ft_posting_f": ("CREDIT_AMOUNT", "DEBET_AMOUNT"), "ft_balance_f": ("BALANCE_OUT",)}
     empty = F.lit(False)
     for extract, cols in amounts.items():
@@ -93,24 +93,34 @@ def quality_findings(lines: DataFrame) -> DataFrame:
         for c in cols:
             any_empty = any_empty | field(c).isNull()
         empty = empty | ((F.col("extract") == extract) & any_empty)
-    tag(rows.where(empty), "empty_amount")
-
     cut = (F.col("extract") == "md_currency_d") & (
         (F.length(field("CURRENCY_CODE")) > 3) | (F.length(field("CODE_ISO_CHAR")) > 3))
-    tag(rows.where(F.coalesce(cut, F.lit(False))), "code_cut")
-
     accounts = F.col("extract") == "md_account_d"
-    side = field("CHAR_TYPE")
-    tag(rows.where(accounts & ~F.coalesce(side.isin(ACTIVE, PASSIVE), F.lit(False))), "unknown_side")
+    unknown_side = accounts & ~F.coalesce(field("CHAR_TYPE").isin(ACTIVE, PASSIVE), F.lit(False))
     prefix = F.substring(F.coalesce(field("ACCOUNT_NUMBER"), F.lit("")), 1, 5)
-    tag(rows.where(accounts & ~prefix.rlike("^[0-9]{5}$")), "prefix_not_digits")
-
+    odd_prefix = accounts & ~prefix.rlike("^[0-9]{5}$")
     end = field("END_DATE")
     dropped = (F.col("extract") == "md_ledger_account_s") & end.isNotNull() & \
         parse_date(end, FORMAT_OF["md_ledger_account_s"]).isNull()
-    tag(rows.where(F.coalesce(dropped, F.lit(False))), "end_date_dropped")
+    checks = {"empty_amount": empty, "code_cut": cut, "unknown_side": unknown_side,
+              "prefix_not_digits": odd_prefix, "end_date_dropped": dropped}
+    found = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks.items()]
+    return F.filter(F.array(*found), lambda x: x.isNotNull())
+
 
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out.distinct()
+def quality_findings(lines: DataFrame) -> DataFrame:
+    """One row per extract line and finding.
+
+    Lines are decoded once; per-line findings come from one projection, and
+    repeated lines and conflicting keys from one grouping each.
+    """
+    rows = data_lines(decoded_lines(lines)).select(
+        "file_name", "line_no", "extract", "text",
+        F.struct(F.col("file_name").alias("file"), F.col("line_no").alias("row")).alias("_pos"),
+        _key_text().alias("_key"), _line_findings().alias("_found"))
+    single = rows.select("file_name", "line_no", F.explode("_found").alias("finding"))
+    repeated_line = _earlier_repeats(rows.select("file_name", "line_no", "extract", "text", "_pos"),
+                                     ["extract", "text"]).withColumn("finding", F.lit("repeated_line"))
+    keyed = rows.where(F.col("_key").isNotNull()).select("file_name", "line_no", "extract", "text", "_pos", "_key")
+    repeated_key = _conflicting_keys(keyed, ["extract", "_key"]).withColumn("finding", F.lit("repeated_key"))
+    return single.unionByName(repeated_line).unionByName(repeated_key).distinct()
