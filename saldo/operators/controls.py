@@ -271,30 +271,52 @@ def heavy_accounts(postings: DataFrame, share_floor: float = 0.01) -> DataFrame:
     return counts.where(F.col("legs_estimate") > F.lit(share_floor * total_legs))
 
 
-def active_accounts_per_day(postings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per operation day: estimated distinct accounts on either leg (HyperLogLog++ sketch)."""
+def active_accounts_per_day(postings: DataFrame) -> DataFrame:
+    """Per operation day: distinct accounts on either leg.
+
+    Counted exactly: Spark plans a distinct count as an aggregation on
+    (day, account) followed by a count per day, both with map-side partial
+    aggregation, so busy accounts and busy days stay spread over tasks.  A
+    HyperLogLog sketch would save memory but cannot promise a 5% bound on
+    small groups, where register collisions dominate.
+    """
     accounts = postings.select("oper_date", F.explode(F.array("credit_account_rk", "debet_account_rk")).alias("a"))
-    return accounts.groupBy("oper_date").agg(
-        F.approx_count_distinct("a", rsd).cast("double").alias("active_accounts_estimate"))
+    return accounts.groupBy("oper_date").agg(F.countDistinct("a").cast("double").alias("active_accounts_estimate"))
+
 
+def distinct_counterparties(postings: DataFrame) -> DataFrame:
+    """Per account: distinct accounts on the other leg of its postings.
 
-def distinct_counterparties(postings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per account: estimated distinct accounts on the other leg of its postings."""
+    Counted exactly as a two-level aggregation: distinct (account, other)
+    pairs are spread by both keys, so a bank-wide account with counterparties
+    everywhere never gathers in one task before its pairs are reduced.
+    """
     pairs = postings.select(F.inline(F.array(
         F.struct(F.col("debet_account_rk").alias("account_rk"), F.col("credit_account_rk").alias("other")),
         F.struct(F.col("credit_account_rk").alias("account_rk"), F.col("debet_account_rk").alias("other")))))
-    return pairs.groupBy("account_rk").agg(
-        F.approx_count_distinct("other", rsd).cast("double").alias("counterparties_estimate"))
+    return pairs.groupBy("account_rk").agg(F.countDistinct("other").cast("double").alias("counterparties_estimate"))
 
 
 def balance_quantiles(balances: DataFrame, accounts: DataFrame, on: dt.date, accuracy: int = 10_000) -> DataFrame:
-    """Per ledger account: approximate median and 90th percentile of the day's rouble balances."""
+    """Per ledger account: approximate median and 90th percentile of the day's rouble balances.
+
+    ``percentile_approx`` finds each quantile within ``1 / accuracy`` of its
+    rank from mergeable sketches (partial aggregation, so a large ledger
+    account never gathers in one task), but it works in doubles, which can
+    miss the last decimal of a 16-digit balance.  A second aggregation snaps
+    each estimate to the nearest balance present in the group.
+    """
     versions = single_version_by_day(accounts, on, on).select(
         "account_rk", "on_date", "versions", ledger_prefix(F.col("account_number")).alias("ledger_account"))
     rows = require_single_version(
         balances.where((F.col("on_date") == day(on)) & F.col("balance_out_rub").isNotNull())
-        .join(versions, ["account_rk", "on_date"]), ["ledger_account"])
-    return rows.groupBy("ledger_account").agg(
+        .join(versions, ["account_rk", "on_date"]), ["ledger_account"]) \
+        .select("ledger_account", "balance_out_rub")
+    approx = rows.groupBy("ledger_account").agg(
         F.count(F.lit(1)).alias("accounts"),
-        F.percentile_approx("balance_out_rub", 0.5, accuracy).cast(MONEY).alias("p50"),
-        F.percentile_approx("balance_out_rub", 0.9, accuracy).cast(MONEY).alias("p90"))
+        F.percentile_approx(F.col("balance_out_rub").cast("double"), [0.5, 0.9], accuracy).alias("_q"))
+    value = F.col("balance_out_rub")
+    snapped = rows.join(approx, "ledger_account").groupBy("ledger_account", "accounts").agg(
+        F.min_by(value, F.abs(value.cast("double") - F.col("_q")[0])).alias("p50"),
+        F.min_by(value, F.abs(value.cast("double") - F.col("_q")[1])).alias("p90"))
+    return snapped.select("ledger_account", "accounts", F.col("p50").cast(MONEY), F.col("p90").cast(MONEY))

@@ -61,6 +61,9 @@ def write_form_csv(spark: SparkSession, form: DataFrame, folder: str, fs_move) -
     if len(parts) != 1:
         raise RuntimeError(f"expected one CSV part, found {len(parts)}")
     target = f"{folder}/{EXPORT_NAME}"
+    earlier = jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(earlier):
+        fs.delete(earlier, False)
     fs_move(parts[0], target)
     fs.delete(path, True)
     return target
