@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from saldo.functions.ledger import ledger_prefix, side_sign
 from saldo.operators.lookups import require_single_version, single_version_by_day
-from saldo.operators.temporal import day, explode_days, overlapping_pairs
+from saldo.operators.temporal import day, explode_days, overlapping_pairs, single_version_segments
 from saldo.operators.turnover import in_range, posting_legs
 from saldo.schemas import ACTIVE, MONEY, PASSIVE, WIDE_MONEY, TableSpec
 
@@ -142,24 +142,25 @@ def rate_coverage_gaps(rates: DataFrame, accounts: DataFrame, first: dt.date, la
 def ledger_correspondence(postings: DataFrame, accounts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Monthly postings between debit and credit ledger accounts of the versions valid that day.
 
-    Postings are first summed per (day, debit account, credit account); each
-    side is then mapped through a per-account list of its version intervals,
-    so no posting joins more than one row per side.
+    Postings are first summed per (day, debit account, credit account).  Each
+    side is then joined to the account's single-version segments (days on
+    which exactly one version is valid), so a leg matches at most one segment
+    and a leg on a day with no or several valid versions maps to null.
     """
     pairs = in_range(postings, first, last).groupBy("oper_date", "debet_account_rk", "credit_account_rk").agg(
         F.count(F.lit(1)).alias("postings"),
         F.sum("debet_amount").alias("debet_amount"),
         F.sum("credit_amount").alias("credit_amount"))
-    spans = accounts.where((F.col("data_actual_date") <= day(last)) & (F.col("data_actual_end_date") >= day(first))) \
-        .groupBy("account_rk").agg(F.collect_list(F.struct(
-            F.col("data_actual_date").alias("s"), F.col("data_actual_end_date").alias("e"),
-            ledger_prefix(F.col("account_number")).alias("p"))).alias("spans"))
+    segments = single_version_segments(
+        accounts.withColumn("_ledger", ledger_prefix(F.col("account_number"))),
+        "account_rk", "data_actual_date", "data_actual_end_date", ["_ledger"])
 
     def mapped(df: DataFrame, account_col: str, out: str) -> DataFrame:
-        side = spans.withColumnRenamed("account_rk", account_col).withColumnRenamed("spans", "_spans")
-        valid = F.filter("_spans", lambda v: (v["s"] <= F.col("oper_date")) & (F.col("oper_date") <= v["e"]))
-        joined = df.join(side, account_col, "left")
-        return joined.withColumn(out, F.when(F.size(valid) == 1, valid[0]["p"])).drop("_spans")
+        seg = segments.select(F.col("account_rk").alias("_acc"), F.col("seg_start").alias("_s"),
+                              F.col("seg_end").alias("_e"), F.col("_ledger").alias(out))
+        cond = ((F.col(account_col) == F.col("_acc"))
+                & (F.col("oper_date") >= F.col("_s")) & (F.col("oper_date") <= F.col("_e")))
+        return df.join(seg, cond, "left").drop("_acc", "_s", "_e")
 
     both = mapped(mapped(pairs, "debet_account_rk", "debit_ledger"), "credit_account_rk", "credit_ledger")
     return both.groupBy(F.trunc("oper_date", "month").alias("month_start"), "debit_ledger", "credit_ledger").agg(

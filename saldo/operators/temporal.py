@@ -114,3 +114,32 @@ def interval_rates(rates: DataFrame, first: dt.date, last: dt.date) -> DataFrame
     return bounded_broadcast(cal.select(
         "currency_rk", "on_date", "intervals",
         F.when(F.col("intervals") == 1, F.col("_rate")).alias("rate")), counted=True)
+
+
+def single_version_segments(versions: DataFrame, key: str, start: str, end: str,
+                            payload: list[str]) -> DataFrame:
+    """Maximal runs of days on which exactly one version of a key is valid.
+
+    A sweep over interval boundaries: each version adds +1 to a running count
+    on its first day and -1 the day after its last, and likewise adds and
+    removes its id (its start day number, unique per key).  Where the count is
+    1 the running id sum is the id of the one valid version, so its columns
+    come from an equi-join; no versions of a key are paired or gathered.
+    Returns (key, seg_start, seg_end, *payload) with non-overlapping segments.
+    """
+    vid = F.datediff(F.col(start), F.lit("1970-01-01").cast("date")).cast("long")
+    valid = versions.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
+    events = valid.select(key, F.col(start).alias("day"), F.lit(1).alias("dc"), vid.alias("did")).unionByName(
+        valid.select(key, F.date_add(F.col(end), 1).alias("day"), F.lit(-1).alias("dc"), (-vid).alias("did")))
+    per_day = events.groupBy(key, "day").agg(F.sum("dc").alias("dc"), F.sum("did").alias("did"))
+    w = Window.partitionBy(key).orderBy("day")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = per_day.select(
+        key, "day",
+        F.sum("dc").over(running).alias("active"),
+        F.sum("did").over(running).alias("_vid"),
+        F.lead("day").over(w).alias("_next"))
+    single = swept.where(F.col("active") == 1).select(
+        key, F.col("day").alias("seg_start"), F.date_sub("_next", 1).alias("seg_end"), "_vid")
+    keyed = valid.select(key, vid.alias("_vid"), *payload)
+    return single.join(keyed, [key, "_vid"]).drop("_vid")
