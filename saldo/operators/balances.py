@@ -2,26 +2,32 @@
 
 The balance on day d is the previous day's balance plus the day's signed
 turnover.  Rather than a loop of one job per day, a whole range is computed
-in a single window over each account's days, so the plan does not grow with
-the range:
-
-1. Each account version is exploded into its days inside the range and joined
-   to the seed (the rows of the day before the range).
-2. A day belongs to the account's run only if every day since the seed has a
+in one pass over each account's days, so the plan does not grow with the
+range.  Every input is keyed by account, so instead of joining them the
+roll-forward unions three kinds of rows -- the seed (the balance of the day
+before the range), the day's turnover, and one row per valid version and day
+-- shuffles them once by account and works inside each account's sorted
+rows with window functions:
+
+1. An account is rolled only if it has a seed row; the seed value is read
+   from that row.
+2. A version-day row takes the turnover of the row just before it when that
+   row is the same day's turnover (turnover sorts before versions on a day).
+3. A day belongs to the account's run only if every day since the seed has a
    valid version: its dense rank among the account's days equals its distance
    from the seed.  The first day without a version ends the run for good.
-3. The signed daily delta is +(debit - credit) for an active account and
+4. The signed daily delta is +(debit - credit) for an active account and
    -(debit - credit) for a passive one; any other side marker gives a null
    balance that the next day counts as 0.  With S the running sum of deltas
    and B the value of S on the latest unknown-side day, the balance is
    ``seed + S`` before any unknown day and ``S - B`` after one.
-4. The day's rate is the one whose interval contains it, a hash join on
-   (currency, day) against a small per-day rate calendar.
+5. The day's rate is the one whose interval contains it, a broadcast hash
+   join on (currency, day) against a small per-day rate calendar.
 
 Two versions of one account valid on a run day, or two rate intervals of a
 used currency containing it, raise an error, so a write fails before it swaps.
-The window partitions by account: each account holds at most one row per day
-of the range, so no partition grows with posting skew.
+A window partition holds one account's rows: at most the range's days twice
+plus one, however skewed the postings are.
 """
 
 from __future__ import annotations
@@ -54,6 +60,9 @@ def opening_balance(snapshots: DataFrame, rates: DataFrame, opening_day: dt.date
     )
 
 
+SEED_ROW, TURNOVER_ROW, VERSION_ROW = 0, 1, 2
+
+
 def roll_forward(seed: DataFrame, amounts: DataFrame, accounts: DataFrame, rates: DataFrame,
                  first: dt.date, last: dt.date) -> DataFrame:
     """Balance mart rows for every day of [first, last].
@@ -62,21 +71,41 @@ def roll_forward(seed: DataFrame, amounts: DataFrame, accounts: DataFrame, rates
     ``amounts`` the turnover in account currency per (on_date, account_rk),
     ``accounts`` and ``rates`` the merged version tables.
     """
+    no_money, no_text, no_key = F.lit(None).cast(MONEY), F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    seeds = seed.select(
+        "account_rk", day(first - ONE_DAY).alias("on_date"), F.lit(SEED_ROW).alias("_kind"),
+        no_text.alias("char_type"), no_key.alias("currency_rk"), no_money.alias("debet_amount"),
+        no_money.alias("credit_amount"), F.col("balance_out").cast(MONEY).alias("_seed"))
+    moves = amounts.where((F.col("on_date") >= day(first)) & (F.col("on_date") <= day(last))).select(
+        "account_rk", "on_date", F.lit(TURNOVER_ROW).alias("_kind"), no_text.alias("char_type"),
+        no_key.alias("currency_rk"), F.col("debet_amount").cast(MONEY).alias("debet_amount"),
+        F.col("credit_amount").cast(MONEY).alias("credit_amount"), no_money.alias("_seed"))
     days = explode_days(
         accounts.select("account_rk", "data_actual_date", "data_actual_end_date", "char_type", "currency_rk"),
         "data_actual_date", "data_actual_end_date", first, last,
-    ).drop("data_actual_date", "data_actual_end_date")
-    seeded = days.join(
-        seed.select("account_rk", F.col("balance_out").alias("_seed")), "account_rk")
-    moved = seeded.join(
-        amounts.select("on_date", "account_rk", "debet_amount", "credit_amount"),
-        ["account_rk", "on_date"], "left")
-
-    by_day = Window.partitionBy("account_rk").orderBy("on_date")
+    ).select("account_rk", "on_date", F.lit(VERSION_ROW).alias("_kind"), "char_type", "currency_rk",
+             no_money.alias("debet_amount"), no_money.alias("credit_amount"), no_money.alias("_seed"))
+    rows = seeds.unionByName(moves).unionByName(days)
+
+    account = Window.partitionBy("account_rk")
+    in_order = account.orderBy("on_date", "_kind")
+    kind = F.col("_kind")
+    carried = rows.select(
+        "account_rk", "on_date", "_kind", "char_type", "currency_rk",
+        F.max((kind == SEED_ROW).cast("int")).over(account).alias("_seeded"),
+        F.first("_seed", ignorenulls=True).over(account).alias("_seed"),
+        F.sum((kind == VERSION_ROW).cast("int")).over(Window.partitionBy("account_rk", "on_date"))
+        .alias("_versions"),
+        F.when((F.lag("_kind").over(in_order) == TURNOVER_ROW)
+               & (F.lag("on_date").over(in_order) == F.col("on_date")),
+               F.struct(F.lag("debet_amount").over(in_order).alias("d"),
+                        F.lag("credit_amount").over(in_order).alias("c"))).alias("_moved"),
+    )
+
+    by_day = account.orderBy("on_date")
     gap_free = F.dense_rank().over(by_day) == F.datediff("on_date", day(first)) + 1
-    versions = F.count(F.lit(1)).over(Window.partitionBy("account_rk", "on_date"))
-    run = (moved.withColumn("_versions", versions).withColumn("_in_run", gap_free)
-           .where(F.col("_in_run")).drop("_in_run"))
+    run = (carried.where((kind == VERSION_ROW) & (F.col("_seeded") == 1))
+           .withColumn("_in_run", gap_free).where(F.col("_in_run")).drop("_in_run"))
     checked = run.withColumn("_sign", F.when(
         F.col("_versions") > 1,
         F.raise_error(F.concat(F.lit("account "), F.col("account_rk").cast("string"),
@@ -85,7 +114,7 @@ def roll_forward(seed: DataFrame, amounts: DataFrame, accounts: DataFrame, rates
 
     # A day's signed delta fits decimal(24,8), so the running sum is decimal(34,8) and adding the
     # seed stays at scale 8; a wider sum would make Spark drop decimal places to fit 38 digits.
-    delta = (F.col("_sign") * (F.coalesce("debet_amount", F.lit(0)) - F.coalesce("credit_amount", F.lit(0)))
+    delta = (F.col("_sign") * (F.coalesce(F.col("_moved.d"), F.lit(0)) - F.coalesce(F.col("_moved.c"), F.lit(0)))
              ).cast(DELTA)
     running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rolled = (checked

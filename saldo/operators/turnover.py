@@ -74,9 +74,10 @@ def account_turnover(postings: DataFrame, snapshots: DataFrame, rates: DataFrame
     )
 
 
-def turnover_amounts(postings: DataFrame, snapshots: DataFrame,
-                     first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
-    """Turnover in account currency only, for rolling balances forward (no rate needed)."""
-    totals = leg_totals(in_range(postings, first, last))
-    has_snapshot = snapshots.select("account_rk").distinct()
-    return totals.join(has_snapshot, "account_rk", "left_semi")
+def turnover_amounts(postings: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Turnover in account currency only, for rolling balances forward (no rate needed).
+
+    Legs of accounts without a snapshot need no filtering here: only accounts
+    with a seed balance are rolled, and every seed comes from a snapshot.
+    """
+    return leg_totals(in_range(postings, first, last))

@@ -79,7 +79,7 @@ class LedgerRun:
                  amounts: DataFrame | None = None) -> DataFrame:
         """Balance rows for [first, last] rolled forward from ``seed`` (rows of first - 1)."""
         if amounts is None:
-            amounts = turnover_amounts(self.ledger.postings(), self.ledger.snapshots(), first, last)
+            amounts = turnover_amounts(self.ledger.postings(), first, last)
         return roll_forward(seed, amounts, self.ledger.accounts(), self.ledger.rates(), first, last)
 
     def balance_history(self, first: dt.date, last: dt.date) -> DataFrame:
