@@ -150,7 +150,7 @@ class LedgerRun:
         """Write every form row to ``f101_data.csv`` in the warehouse's export folder."""
         folder = self.warehouse.path("export")
         with audited(self.warehouse, FORM, SCRIPT_METHOD, [None], "form export") as step:
-            path = write_form_csv(self.spark, self.form_table(), folder, self.warehouse._move)
+            path = write_form_csv(self.spark, self.form_table(), folder, self.warehouse.move_file)
             written = read_form_csv_text(self.spark, path).count()
             step.counts = [(None, written)]
         return path

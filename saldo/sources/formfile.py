@@ -46,10 +46,10 @@ def as_text(form: DataFrame) -> DataFrame:
     return form.select(*cols)
 
 
-def write_form_csv(spark: SparkSession, form: DataFrame, folder: str, fs_move) -> str:
+def write_form_csv(spark: SparkSession, form: DataFrame, folder: str, move_file) -> str:
     """Write ``form`` to ``folder/f101_data.csv``; returns the file's path.
 
-    ``fs_move(src, dst)`` moves a file on the warehouse file system.
+    ``move_file(src, dst)`` moves a file, replacing one already at ``dst``.
     """
     staging = f"{folder}/.export-{uuid.uuid4().hex[:12]}"
     (as_text(form).coalesce(1).write.mode("overwrite")
@@ -61,10 +61,7 @@ def write_form_csv(spark: SparkSession, form: DataFrame, folder: str, fs_move) -
     if len(parts) != 1:
         raise RuntimeError(f"expected one CSV part, found {len(parts)}")
     target = f"{folder}/{EXPORT_NAME}"
-    earlier = jvm.org.apache.hadoop.fs.Path(target)
-    if fs.exists(earlier):
-        fs.delete(earlier, False)
-    fs_move(parts[0], target)
+    move_file(parts[0], target)
     fs.delete(path, True)
     return target
 

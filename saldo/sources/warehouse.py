@@ -1,12 +1,15 @@
 """The warehouse: Parquet tables under one root, replaced whole or by slices.
 
 Each table is a folder.  Marts are partitioned by their date columns so that a
-day or a period is one folder: reads of a date prune to it, and replacing a
-slice is a write to a staging folder followed by swapping that slice's folder.
-Slices whose new content is empty are cleared, which Spark's dynamic partition
-overwrite alone would leave in place.  A job that fails before the swap leaves
-the table as it was.  One writer per table is assumed; a re-run repairs an
-interrupted swap.
+day or a period is one folder: reads of a date prune to it.  Every write goes
+first to a staging folder made by that write; only when the job has
+succeeded is the staged data copied into the table with Spark's overwrite
+(dynamic partition overwrite for slices, so untouched slices stay), and a
+listed slice that the new data leaves empty is overwritten with an empty
+frame, which Spark's dynamic overwrite alone would leave in place.  A job
+that fails leaves the table as it was.  The only folders this module removes
+are its own staging folders, in the same run that made them.  One writer per
+table is assumed.
 """
 
 from __future__ import annotations
@@ -46,16 +49,24 @@ class Warehouse:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
-    def _delete(self, path: str) -> None:
+    def _remove_own_staging(self, path: str) -> None:
+        """Remove a staging folder this warehouse made in the current run."""
+        if ".staging-" not in path:
+            raise ValueError(f"not a staging folder: {path}")
         p = self._Path(path)
         if self._fs.exists(p):
             self._fs.delete(p, True)
 
-    def _move(self, src: str, dst: str) -> None:
+    def move_file(self, src: str, dst: str) -> None:
+        """Move a file, replacing a file already at ``dst`` (an overwriting rename)."""
+        jvm = self.spark._jvm
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self.spark._jsc.hadoopConfiguration())
+        rename = jvm.org.apache.hadoop.fs.Options.Rename
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
         dst_path = self._Path(dst)
         self._fs.mkdirs(dst_path.getParent())
-        if not self._fs.rename(self._Path(src), dst_path):
-            raise OSError(f"could not move {src} to {dst}")
+        context.rename(self._Path(src), dst_path, options)
 
     def _staging(self, table: str) -> str:
         return f"{self.path(table)}.staging-{uuid.uuid4().hex[:12]}"
@@ -68,22 +79,62 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
+    def _slices_of(self, path: str, partition_by: Sequence[str]) -> list[tuple[str, ...]]:
+        """The partition slices present under ``path``, as text values."""
+        found: list[tuple[str, ...]] = []
+
+        def walk(p, depth: int, prefix: tuple[str, ...]) -> None:
+            if depth == len(partition_by):
+                found.append(prefix)
+                return
+            for status in self._fs.listStatus(p):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith(f"{partition_by[depth]}="):
+                    walk(status.getPath(), depth + 1, prefix + (name.split("=", 1)[1],))
+
+        if self.exists(path):
+            walk(self._Path(path), 0, ())
+        return found
+
     # -- writes ----------------------------------------------------------
+    def _stage(self, table: str, df: DataFrame, partition_by: Sequence[str]) -> str:
+        staging = self._staging(table)
+        writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(staging)
+        return staging
+
+    def _publish(self, table: str, staging: str, schema: T.StructType, partition_by: Sequence[str],
+                 slices: list[tuple], counts: dict[tuple, int]) -> None:
+        """Copy staged rows into the table and empty the listed slices that got no rows."""
+        target = self.path(table)
+        staged = self.spark.read.schema(schema).parquet(staging).select(*schema.fieldNames())
+        if not partition_by:
+            staged.write.mode("overwrite").parquet(target)
+            return
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(*partition_by).parquet(target)
+        data_schema = T.StructType([f for f in schema.fields if f.name not in partition_by])
+        empty = self.spark.createDataFrame([], data_schema)
+        for key in slices:
+            if self.count_for(counts, key) == 0:
+                rel = "/".join(f"{c}={_fmt(v)}" for c, v in zip(partition_by, key))
+                if self.exists(f"{target}/{rel}"):
+                    empty.write.mode("overwrite").parquet(f"{target}/{rel}")
+
     def replace(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> dict[tuple, int]:
         """Replace the whole table by ``df``; on failure the old table stays.
 
         For a partitioned table, returns the number of rows written per slice.
         """
-        staging = self._staging(table)
-        if partition_by:
-            df.hint("rebalance", *partition_by).write.mode("overwrite") \
-                .partitionBy(*partition_by).parquet(staging)
-            counts = self._slice_counts(staging, partition_by, df.schema)
-        else:
-            df.write.mode("overwrite").parquet(staging)
-            counts = {}
-        self._delete(self.path(table))
-        self._move(staging, self.path(table))
+        staging = self._stage(table, df, partition_by)
+        try:
+            counts = self._slice_counts(staging, partition_by, df.schema) if partition_by else {}
+            old = self._slices_of(self.path(table), partition_by) if partition_by else []
+            self._publish(table, staging, df.schema, partition_by, old, counts)
+        finally:
+            self._remove_own_staging(staging)
         return counts
 
     def _slice_counts(self, path: str, partition_by: Sequence[str], schema: T.StructType) -> dict[tuple, int]:
@@ -107,21 +158,16 @@ class Warehouse:
     ) -> dict[tuple, int]:
         """Replace the given partition slices of the table by ``df``'s rows.
 
-        Every slice listed is cleared, even when ``df`` has no rows for it.
+        Every slice listed is emptied, even when ``df`` has no rows for it.
         Returns the number of rows written per slice (0 for an empty one).
         """
         slices = [tuple(s) for s in slices]
-        staging = self._staging(table)
-        (df.hint("rebalance", *partition_by)
-           .write.mode("overwrite").partitionBy(*partition_by).parquet(staging))
-        counts = self._slice_counts(staging, partition_by, df.schema)
-        target = self.path(table)
-        for key in slices:
-            rel = "/".join(f"{c}={_fmt(v)}" for c, v in zip(partition_by, key))
-            self._delete(f"{target}/{rel}")
-            if self.exists(f"{staging}/{rel}"):
-                self._move(f"{staging}/{rel}", f"{target}/{rel}")
-        self._delete(staging)
+        staging = self._stage(table, df, partition_by)
+        try:
+            counts = self._slice_counts(staging, partition_by, df.schema)
+            self._publish(table, staging, df.schema, partition_by, slices, counts)
+        finally:
+            self._remove_own_staging(staging)
         return {key: self.count_for(counts, key) for key in slices}
 
     # -- audit log ---------------------------------------------------------
