@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.schemas import ACCOUNTS, BALANCES, CHART, CURRENCIES, POSTINGS, RATES, TableSpec
+from saldo.session import apply_defaults
 
 ORDER_COL = "_ord"
 
@@ -56,6 +57,9 @@ class Ledger:
     """
 
     def __init__(self, spark: SparkSession, folder: str, overrides: Mapping[str, DataFrame] | None = None):
+        # Dates of arrival times are UTC calendar dates and casts must fail loudly, whatever the
+        # session was configured with.
+        apply_defaults(spark)
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._overrides = dict(overrides or {})
