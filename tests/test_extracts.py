@@ -147,3 +147,11 @@ def test_quality_report_matches_plain_reading(spark, data_dir, ledger):
             found.add((name, line_no, "end_date_dropped"))
     actual = {tuple(r) for r in loading.extract_quality_report(spark, folder).collect()}
     assert actual == found
+
+
+def test_legacy_decoding_matches_the_codec(spark, sf001):
+    table = pq.read_table(Path(sf001) / "extract_lines.parquet").to_pylist()
+    expected = sorted((r["file_name"], r["line_no"], _decode(r["file_name"], r["raw"]))
+                      for r in table if r["file_name"].startswith("md_currency_d"))
+    actual = sorted(tuple(r) for r in loading.csv_scan_legacy_encoding(spark, sf001).collect())
+    assert actual == expected and expected
