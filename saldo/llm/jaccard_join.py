@@ -138,8 +138,8 @@ def join_region(sets: list[np.ndarray], percent: int, members: np.ndarray | None
     return [link for region in regions for link in join_region(sets, percent, region)]
 
 
-def _grouped(function: Callable[[pa.Table], pa.Table], keys: int) -> Callable:
-    """Apply a function to each run of rows with equal first `keys` columns, within sorted partitions."""
+def _grouped(function: Callable[[pa.Table], pa.Table]) -> Callable:
+    """Apply a function to each run of rows with equal first column, within sorted partitions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -148,9 +148,7 @@ def _grouped(function: Callable[[pa.Table], pa.Table], keys: int) -> Callable:
                 continue
             held.append(batch)
             table = pa.Table.from_batches(held)
-            columns = [table.column(i).to_numpy() for i in range(keys)]
-            edges = np.flatnonzero(np.any([column[1:] != column[:-1] for column in columns], axis=0)) + 1
-            edges = np.concatenate(([0], edges))
+            edges = np.flatnonzero(np.diff(table.column(0).to_numpy(), prepend=table.column(0)[0].as_py() - 1))
             yield from _joined(function(table.slice(a, b - a)) for a, b in zip(edges[:-1], edges[1:], strict=True))
             held = table.slice(edges[-1]).combine_chunks().to_batches()
         if held:
@@ -172,11 +170,14 @@ def _spanning(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Tabl
 
 
 def _cut(rows: DataFrame, key: str, cuts: F.Column, columns: list[str]) -> DataFrame:
-    """Deal a region's rows to pairs of cuts, so that any two rows meet, and sort partitions by region."""
+    """Deal a region's rows to pairs of cuts, so that any two rows meet, and sort partitions by them.
+
+    One hash stands for region and cuts.  Should two be equal, more rows than needed are compared.
+    """
     mine = F.pmod(F.xxhash64("node"), F.col("cuts")).cast("long")
     dealt = rows.withColumn("cuts", cuts).withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)))
-    keyed = dealt.select(key, F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), *columns)
-    return keyed.repartition(key, "low", "high").sortWithinPartitions(key, "low", "high")
+    keyed = dealt.select(F.xxhash64(key, F.least("mine", "other"), F.greatest("mine", "other")).alias("key"), *columns)
+    return keyed.repartition("key").sortWithinPartitions("key")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -231,19 +232,37 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     described = texts.mapInArrow(per_slice(describe), "doc_id long, n_shingles long, node long, firsts array<long>, sketch binary")
     rows = written(described, "shingle-sets")
 
-    pivots = rows.select("node", F.explode("firsts").alias("pivot"))
-    regions = pivots.groupBy("pivot").agg(F.min("node").alias("least"), F.max("node").alias("most"), F.count("*").alias("held")).filter("least < most")
-    members = pivots.join(regions.select("pivot", "held"), "pivot").distinct()
+    # Most shared shingles belong to two documents, whose pair is then known without another look at the corpus.
+    pivots = rows.select("node", F.explode("firsts").alias("pivot")).groupBy("pivot")
+    regions = written(pivots.agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("held")).filter("a < b"), "regions")
+    pairs = regions.filter("held = 2").select("a", "b").distinct()
+    two = pairs.select(F.xxhash64("a", "b").alias("region"), F.lit(2).cast("long").alias("held"), F.explode(F.array("a", "b")).alias("node"))
+    larger = regions.filter("held > 2").select("pivot")
+    frequent = key_filter(larger)
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            close = batch.filter(pa.array(passes(batch.column("slot").to_numpy(), frequent)))
+            yield close.select(["node", "pivot"])
+
+    slots = rows.select("node", F.explode("firsts").alias("pivot")).withColumn("slot", slot_of("pivot"))
+    members = written(slots.mapInArrow(holders, "node long, pivot long").join(larger, "pivot").distinct(), "region-members")
+    # Near copies share many shingles: of regions with the same members, one is enough.
+    content = members.groupBy("pivot").agg(
+        F.count("*").alias("held"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")
+    )
+    single = content.groupBy("held", "x", "y").agg(F.min("pivot").alias("pivot")).select("pivot", "held")
+    many = members.join(single, "pivot").select(F.col("pivot").alias("region"), "held", "node")
     sketches = rows.filter("node is not null").groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
-    near = members.join(sketches, "node")
+    near = two.union(many).join(sketches, "node")
 
     def sift(region: pa.Table) -> pa.Table:
         nodes, sizes = region.column("node").to_numpy(), region.column("size").to_numpy()
         bitmaps = [np.frombuffer(bits, dtype=np.uint64) for bits in region.column("sketch").to_pylist()]
         return _spanning(nodes, *close_sketches(bitmaps, sizes, percent))
 
-    cut = _cut(near, "pivot", F.ceil(F.col("held") / REGION_ROWS), ["node", "size", "sketch"])
-    maybe = connected_components(cut.mapInArrow(_grouped(sift, 3), "a long, b long"))
+    cut = _cut(near, "region", F.ceil(F.col("held") / REGION_ROWS), ["node", "size", "sketch"])
+    maybe = connected_components(cut.mapInArrow(_grouped(sift), "a long, b long"))
 
     # Only documents in such groups are read again, for their whole sets: one of each set.
     chosen = rows.join(maybe, "node").groupBy("node", "component").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
@@ -270,7 +289,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         found = np.concatenate([np.zeros((0, 2), np.int64), *links])
         return _spanning(nodes, found[:, 0], found[:, 1])
 
-    links = _cut(grouped, "component", F.col("parts"), ["node", "shingles"]).mapInArrow(_grouped(compare, 3), "a long, b long")
+    links = _cut(grouped, "component", F.col("parts"), ["node", "shingles"]).mapInArrow(_grouped(compare), "a long, b long")
     linked = connected_components(links).withColumnRenamed("node", "linked")
     placed = rows.select("doc_id", "n_shingles", "node").join(linked, F.col("node") == F.col("linked"), "left")
     placed = placed.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
