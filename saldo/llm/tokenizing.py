@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import SparkSession
 from saldo.llm.words import split_words
 
 # Words a Python worker remembers between slices; beyond that, rarer words are encoded again.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 # Distinct words that the tokenizer gets as one text.
 WORDS_PER_CALL = 4_000
 # A control character that ends each word where many are encoded as one text.
@@ -103,7 +104,7 @@ def _word_ids(words: list[str], shared: Broadcast) -> tuple[np.ndarray, np.ndarr
         word = words[i]
         if LETTERS.fullmatch(word) and word.islower():
             # Such a word is one unit to the tokenizer, so that only its merges are left to apply.
-            found[i] = np.array([token.id for token in merge(_named(word))], dtype=np.uint32).tobytes()
+            found[i] = array("I", [token.id for token in merge(_named(word))]).tobytes()
         else:
             rest.append(i)
     mark = tokenizer.encode(MARK, add_special_tokens=False).ids
