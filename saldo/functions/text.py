@@ -47,7 +47,8 @@ def decode_line(raw: Column, legacy: Column) -> Column:
 
 
 # One field: a quoted run (two quotes inside stand for one), or anything up to the next ';'.
-_FIELD = r'(?:^|;)("(?:[^"]++|"")*+"|[^;]*+)'
+# Every field follows a ';', one of which is put before the line, so that an empty first field counts too.
+_FIELD = r';("(?:[^"]++|"")*+"|[^;]*+)'
 
 
 def split_fields(line: Column) -> Column:
@@ -56,7 +57,7 @@ def split_fields(line: Column) -> Column:
     Empty fields become null.  A field starting with a double quote runs to the
     next unpaired quote, so it may hold ``;``.
     """
-    raw_fields = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    raw_fields = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD), 1)
 
     def unquote(field: Column) -> Column:
         quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)

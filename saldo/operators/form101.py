@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.ledger import is_rouble, ledger_prefix_int
-from saldo.operators.sizing import bounded_broadcast
 from saldo.operators.temporal import day, pick_version_per_period
 from saldo.schemas import FORM101, FORM_MEASURES, MONEY
 
@@ -69,8 +68,8 @@ def mapped_accounts(accounts: DataFrame, chart: DataFrame, to_dates: list[dt.dat
         "to_date", "account_rk", "account_number", "char_type", "currency_code",
         ledger_prefix_int(F.col("account_number")).alias("ledger_account"))
     return keyed.join(
-        bounded_broadcast(charts.select("to_date", "ledger_account", "chapter",
-                                        F.col("characteristic").alias("chart_characteristic"))),
+        charts.select("to_date", "ledger_account", "chapter",
+                                        F.col("characteristic").alias("chart_characteristic")),
         ["to_date", "ledger_account"])
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from saldo.functions.ledger import is_rouble, ledger_prefix_int
 from saldo.functions.money import convert
-from saldo.operators.sizing import bounded_broadcast
 from saldo.operators.temporal import day, exact_rates, explode_days, pick_version
 from saldo.schemas import CHART, MONEY
 
@@ -24,8 +23,8 @@ def ledger_account_mapping(accounts: DataFrame, chart: DataFrame, as_of: dt.date
     versions = pick_version(accounts, "account_rk", "data_actual_date", day(as_of))
     keyed = versions.select("account_rk", "account_number", "char_type",
                             ledger_prefix_int(F.col("account_number")).alias("ledger_account"))
-    charts = bounded_broadcast(chart_version_as_of(chart, as_of).select(
-        "ledger_account", "chapter", F.col("characteristic").alias("chart_characteristic")))
+    charts = chart_version_as_of(chart, as_of).select(
+        "ledger_account", "chapter", F.col("characteristic").alias("chart_characteristic"))
     return keyed.join(charts, "ledger_account").select(
         "account_rk", "account_number", "ledger_account", "chapter", "chart_characteristic", "char_type")
 

@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.operators.sizing import bounded_broadcast
 
 
 def day(value: dt.date | str) -> Column:
@@ -73,7 +72,7 @@ def overlapping_pairs(versions: DataFrame, key: str, start: str, end: str) -> Da
 
     A window sorted by start flags the intervals that overlap any other: one
     overlaps an earlier interval when the largest earlier end reaches its
-    start, and a later one when the smallest later start is within its end.
+    start, and a later one when the next start is within its end.
     Only flagged intervals enter the self-join that lists the pairs, so
     non-overlapping histories, however long, never meet in a join.
     """
@@ -81,7 +80,7 @@ def overlapping_pairs(versions: DataFrame, key: str, start: str, end: str) -> Da
     w = Window.partitionBy(key).orderBy("s", "e")
     flagged = v.withColumn("_overlaps", (
         (F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("s"))
-        | (F.min("s").over(w.rowsBetween(1, Window.unboundedFollowing)) <= F.col("e"))
+        | (F.lead("s").over(w) <= F.col("e"))
     )).where(F.col("_overlaps")).drop("_overlaps")
     a = flagged.select(key, F.col("s").alias("first_start"), F.col("e").alias("first_end"))
     b = flagged.select(key, F.col("s").alias("second_start"), F.col("e").alias("second_end"))
@@ -98,8 +97,8 @@ def overlapping_pairs(versions: DataFrame, key: str, start: str, end: str) -> Da
 
 def exact_rates(rates: DataFrame) -> DataFrame:
     """Rates keyed by the day they start on, whatever their end: (currency_rk, on_date, rate)."""
-    return bounded_broadcast(rates.select(
-        "currency_rk", F.col("data_actual_date").alias("on_date"), F.col("reduced_cource").alias("rate")))
+    return rates.select(
+        "currency_rk", F.col("data_actual_date").alias("on_date"), F.col("reduced_cource").alias("rate"))
 
 
 def interval_rates(rates: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -111,9 +110,9 @@ def interval_rates(rates: DataFrame, first: dt.date, last: dt.date) -> DataFrame
     days = explode_days(rates, "data_actual_date", "data_actual_end_date", first, last)
     cal = days.groupBy("currency_rk", "on_date").agg(
         F.count(F.lit(1)).alias("intervals"), F.max("reduced_cource").alias("_rate"))
-    return bounded_broadcast(cal.select(
+    return cal.select(
         "currency_rk", "on_date", "intervals",
-        F.when(F.col("intervals") == 1, F.col("_rate")).alias("rate")), counted=True)
+        F.when(F.col("intervals") == 1, F.col("_rate")).alias("rate"))
 
 
 def single_version_segments(versions: DataFrame, key: str, start: str, end: str,

@@ -26,11 +26,15 @@ def _ledger(spark: SparkSession, folder: str) -> Ledger:
 
 
 def _month_history(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Ledger]:
-    """Balance and turnover rows of the reporting month as one plan each (not written)."""
+    """Balance and turnover marts of the reporting month, written first so that their checks hold for every reader."""
     run = LedgerRun.fresh(spark, folder, "month-history")
-    balances = run.balance_history(CAL.month_first, CAL.month_last)
-    turnover = run.turnover(CAL.month_first, CAL.month_last)
-    return balances, turnover, run.ledger
+    run.write_turnover(CAL.month_first, CAL.month_last)
+    run.write_balance_history(CAL.month_first, CAL.month_last, run.mart_amounts())
+    return run.balance_mart(), run.turnover_mart(), run.ledger
+
+
+def _month_turnover(ledger: Ledger) -> DataFrame:
+    return account_turnover(ledger.postings(), ledger.snapshots(), ledger.rates(), CAL.month_first, CAL.month_last)
 
 
 def _span_turnover(ledger: Ledger) -> DataFrame:
@@ -62,8 +66,8 @@ def period_open_close(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_turnover_by_currency(spark: SparkSession, folder: str) -> DataFrame:
     """The month's rouble turnover per account, split by the account's currency class."""
-    _, turnover, ledger = _month_history(spark, folder)
-    return lookups.turnover_by_currency_class(turnover, ledger.accounts(), CAL.month_last)
+    ledger = _ledger(spark, folder)
+    return lookups.turnover_by_currency_class(_month_turnover(ledger), ledger.accounts(), CAL.month_last)
 
 
 def ledger_account_mapping(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,8 +118,8 @@ def late_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def turnover_by_ledger_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily rouble turnover of the month per second-order ledger account."""
-    _, turnover, ledger = _month_history(spark, folder)
-    return controls.turnover_by_ledger_day(turnover, ledger.accounts(), CAL.month_first, CAL.month_last)
+    ledger = _ledger(spark, folder)
+    return controls.turnover_by_ledger_day(_month_turnover(ledger), ledger.accounts(), CAL.month_first, CAL.month_last)
 
 
 def top_accounts_by_turnover(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,8 +177,8 @@ def currency_source_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_vs_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Later snapshots against the computed balance mart of the span."""
     run = LedgerRun.fresh(spark, folder, "snapshot-check")
-    balances = run.balance_history(CAL.span_first, CAL.span_last)
-    return controls.snapshot_vs_mart(run.ledger.snapshots(), balances, CAL.span_first, CAL.span_last)
+    run.write_balance_history(CAL.span_first, CAL.span_last)
+    return controls.snapshot_vs_mart(run.ledger.snapshots(), run.balance_mart(), CAL.span_first, CAL.span_last)
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -130,6 +130,7 @@ def parse_dates(spark: SparkSession, folder: str) -> DataFrame:
 def extract_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Extract lines with findings loads absorb silently, written as a side table."""
     warehouse = Warehouse(spark, new_workdir(spark, "extract-quality"))
-    warehouse.replace("ds.extract_findings", quality_findings(Ledger(spark, folder).extract_lines()))
-    return spark.read.parquet(warehouse.path("ds.extract_findings"))
+    findings = quality_findings(Ledger(spark, folder).extract_lines())
+    warehouse.replace("ds.extract_findings", findings)
+    return warehouse.read("ds.extract_findings", findings.schema)
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.text import decode_line, split_fields
-from saldo.operators.sizing import bounded_broadcast
 
 LEGACY_PREFIX = "md_currency_d"
 
@@ -44,7 +43,7 @@ def headers(decoded: DataFrame) -> DataFrame:
 
 def data_lines(decoded: DataFrame) -> DataFrame:
     """Data lines joined to their file's header."""
-    return decoded.where(F.col("line_no") > 1).join(bounded_broadcast(headers(decoded)), "file_name")
+    return decoded.where(F.col("line_no") > 1).join(headers(decoded), "file_name")
 
 
 def csv_cells(lines: DataFrame) -> DataFrame:

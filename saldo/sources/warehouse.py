@@ -1,15 +1,13 @@
 """The warehouse: Parquet tables under one root, replaced whole or by slices.
 
 Each table is a folder.  Marts are partitioned by their date columns so that a
-day or a period is one folder: reads of a date prune to it.  Every write goes
-first to a staging folder made by that write; only when the job has
-succeeded is the staged data copied into the table with Spark's overwrite
-(dynamic partition overwrite for slices, so untouched slices stay), and a
-listed slice that the new data leaves empty is overwritten with an empty
-frame, which Spark's dynamic overwrite alone would leave in place.  A job
-that fails leaves the table as it was.  The only folders this module removes
-are its own staging folders, in the same run that made them.  One writer per
-table is assumed.
+day or a period is one folder: reads of a date prune to it.  Other tables have
+one constant slice.  Spark's dynamic partition overwrite writes a job's rows
+once and swaps their slices in only when the job commits, so a job that fails
+leaves the table as it was, and a table can be rewritten from its own rows.
+Rows carry the id of their write, which tells the slices a write left out;
+those that it was to replace are then overwritten with an empty frame.  One
+writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -26,6 +24,13 @@ from pyspark.sql import types as T
 from saldo import schemas
 
 
+# Columns that only the stored files have: the write that a row comes from, and the slice of
+# tables without date columns.
+WRITE_ID = "_write_id"
+SLICE = "_slice"
+WHOLE = "all"
+
+
 def _fmt(value: object) -> str:
     if isinstance(value, dt.date):
         return value.isoformat()
@@ -49,14 +54,6 @@ class Warehouse:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
-    def _remove_own_staging(self, path: str) -> None:
-        """Remove a staging folder this warehouse made in the current run."""
-        if ".staging-" not in path:
-            raise ValueError(f"not a staging folder: {path}")
-        p = self._Path(path)
-        if self._fs.exists(p):
-            self._fs.delete(p, True)
-
     def move_file(self, src: str, dst: str) -> None:
         """Move a file, replacing a file already at ``dst`` (an overwriting rename)."""
         jvm = self.spark._jvm
@@ -68,9 +65,6 @@ class Warehouse:
         self._fs.mkdirs(dst_path.getParent())
         context.rename(self._Path(src), dst_path, options)
 
-    def _staging(self, table: str) -> str:
-        return f"{self.path(table)}.staging-{uuid.uuid4().hex[:12]}"
-
     # -- reads -----------------------------------------------------------
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """The table's rows with ``schema``'s columns; an unwritten table is empty."""
@@ -79,71 +73,44 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
-    def _slices_of(self, path: str, partition_by: Sequence[str]) -> list[tuple[str, ...]]:
-        """The partition slices present under ``path``, as text values."""
-        found: list[tuple[str, ...]] = []
-
-        def walk(p, depth: int, prefix: tuple[str, ...]) -> None:
-            if depth == len(partition_by):
-                found.append(prefix)
-                return
-            for status in self._fs.listStatus(p):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith(f"{partition_by[depth]}="):
-                    walk(status.getPath(), depth + 1, prefix + (name.split("=", 1)[1],))
-
-        if self.exists(path):
-            walk(self._Path(path), 0, ())
-        return found
-
     # -- writes ----------------------------------------------------------
-    def _stage(self, table: str, df: DataFrame, partition_by: Sequence[str]) -> str:
-        staging = self._staging(table)
-        writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(staging)
-        return staging
-
-    def _publish(self, table: str, staging: str, schema: T.StructType, partition_by: Sequence[str],
-                 slices: list[tuple], counts: dict[tuple, int]) -> None:
-        """Copy staged rows into the table and empty the listed slices that got no rows."""
-        target = self.path(table)
-        staged = self.spark.read.schema(schema).parquet(staging).select(*schema.fieldNames())
-        if not partition_by:
-            staged.write.mode("overwrite").parquet(target)
-            return
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(*partition_by).parquet(target)
-        data_schema = T.StructType([f for f in schema.fields if f.name not in partition_by])
-        empty = self.spark.createDataFrame([], data_schema)
+    def _write(self, table: str, df: DataFrame, partition_by: Sequence[str]) -> tuple[dict[tuple, int], list[tuple]]:
+        """Write ``df`` over the slices that it has rows for.
+
+        Returns the rows written per slice, and the slices that other writes left.
+        """
+        write_id, target = uuid.uuid4().hex, self.path(table)
+        marked = df.withColumn(WRITE_ID, F.lit(write_id))
+        (marked.hint("rebalance", *partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(target))
+        schema = T.StructType([*marked.schema.fields])
+        own = F.count(F.when(F.col(WRITE_ID) == write_id, 1)).alias("n")
+        found = self.spark.read.schema(schema).parquet(target).groupBy(*partition_by).agg(own).collect()
+        counts = {tuple(_fmt(r[c]) for c in partition_by): r["n"] for r in found}
+        return {k: n for k, n in counts.items() if n}, [k for k, n in counts.items() if not n]
+
+    def _clear(self, table: str, schema: T.StructType, partition_by: Sequence[str], slices: Iterable[tuple]) -> None:
+        """Leave the given slices without rows."""
+        empty = self.spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name not in partition_by]))
         for key in slices:
-            if self.count_for(counts, key) == 0:
-                rel = "/".join(f"{c}={_fmt(v)}" for c, v in zip(partition_by, key))
-                if self.exists(f"{target}/{rel}"):
-                    empty.write.mode("overwrite").parquet(f"{target}/{rel}")
+            rel = "/".join(f"{c}={_fmt(v)}" for c, v in zip(partition_by, key))
+            if self.exists(f"{self.path(table)}/{rel}"):
+                empty.write.mode("overwrite").parquet(f"{self.path(table)}/{rel}")
 
     def replace(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> dict[tuple, int]:
         """Replace the whole table by ``df``; on failure the old table stays.
 
         For a partitioned table, returns the number of rows written per slice.
         """
-        staging = self._stage(table, df, partition_by)
-        try:
-            counts = self._slice_counts(staging, partition_by, df.schema) if partition_by else {}
-            old = self._slices_of(self.path(table), partition_by) if partition_by else []
-            self._publish(table, staging, df.schema, partition_by, old, counts)
-        finally:
-            self._remove_own_staging(staging)
+        if not partition_by:
+            df, partition_by = df.withColumn(SLICE, F.lit(WHOLE)), [SLICE]
+        counts, old = self._write(table, df, partition_by)
+        self._clear(table, df.schema, partition_by, old)
         return counts
 
-    def _slice_counts(self, path: str, partition_by: Sequence[str], schema: T.StructType) -> dict[tuple, int]:
-        """Rows per partition slice of a written folder, keyed by the slices' text values."""
-        if not self.exists(path):
-            return {}
-        rows = (self.spark.read.schema(schema).parquet(path).groupBy(*partition_by)
-                .agg(F.count(F.lit(1)).alias("n")).collect())
-        return {tuple(_fmt(r[c]) for c in partition_by): r["n"] for r in rows}
+    def replace_part(self, table: str, df: DataFrame, part: str) -> None:
+        """Write ``df`` as the named part of a table without partitions, next to its other parts."""
+        self.replace_slices(table, df.withColumn(SLICE, F.lit(part)), [SLICE], [(part,)])
 
     def count_for(self, counts: dict[tuple, int], key: tuple) -> int:
         """The count of slice ``key`` in a result of :meth:`replace` or :meth:`replace_slices`."""
@@ -162,12 +129,8 @@ class Warehouse:
         Returns the number of rows written per slice (0 for an empty one).
         """
         slices = [tuple(s) for s in slices]
-        staging = self._stage(table, df, partition_by)
-        try:
-            counts = self._slice_counts(staging, partition_by, df.schema)
-            self._publish(table, staging, df.schema, partition_by, slices, counts)
-        finally:
-            self._remove_own_staging(staging)
+        counts, _ = self._write(table, df, partition_by)
+        self._clear(table, df.schema, partition_by, [key for key in slices if not self.count_for(counts, key)])
         return {key: self.count_for(counts, key) for key in slices}
 
     # -- audit log ---------------------------------------------------------
