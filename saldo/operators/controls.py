@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from saldo.functions.ledger import ledger_prefix, side_sign
+from saldo.functions.ledger import is_rouble, ledger_prefix, ledger_prefix_int, side_sign
 from saldo.operators.lookups import require_single_version, single_version_by_day
 from saldo.operators.temporal import day, explode_days, overlapping_pairs, single_version_segments
 from saldo.operators.turnover import in_range, posting_legs
-from saldo.schemas import ACTIVE, MONEY, PASSIVE, WIDE_MONEY, TableSpec
+from saldo.schemas import ACTIVE, MONEY, PASSIVE, RATE, WIDE_MONEY, TableSpec
 
 
 def account_statement(balances: DataFrame, turnover: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -139,8 +139,8 @@ def rate_coverage_gaps(rates: DataFrame, accounts: DataFrame, first: dt.date, la
         F.count(F.lit(1)).alias("days")).drop("_grp")
 
 
-def ledger_correspondence(postings: DataFrame, accounts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Monthly postings between debit and credit ledger accounts of the versions valid that day.
+def account_pairs(postings: DataFrame, accounts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Postings per day and account pair, with the ledger accounts of the versions valid that day.
 
     Postings are first summed per (day, debit account, credit account).  Each
     side is then joined to the account's single-version segments (days on
@@ -162,7 +162,12 @@ def ledger_correspondence(postings: DataFrame, accounts: DataFrame, first: dt.da
                 & (F.col("oper_date") >= F.col("_s")) & (F.col("oper_date") <= F.col("_e")))
         return df.join(seg, cond, "left").drop("_acc", "_s", "_e")
 
-    both = mapped(mapped(pairs, "debet_account_rk", "debit_ledger"), "credit_account_rk", "credit_ledger")
+    return mapped(mapped(pairs, "debet_account_rk", "debit_ledger"), "credit_account_rk", "credit_ledger")
+
+
+def ledger_correspondence(postings: DataFrame, accounts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Monthly postings between debit and credit ledger accounts."""
+    both = account_pairs(postings, accounts, first, last)
     return both.groupBy(F.trunc("oper_date", "month").alias("month_start"), "debit_ledger", "credit_ledger").agg(
         F.sum("postings").alias("postings"),
         F.sum("debet_amount").cast(WIDE_MONEY).alias("debet_amount"),
@@ -321,3 +326,66 @@ def balance_quantiles(balances: DataFrame, accounts: DataFrame, on: dt.date, acc
         F.min_by(value, F.abs(value.cast("double") - F.col("_q")[0])).alias("p50"),
         F.min_by(value, F.abs(value.cast("double") - F.col("_q")[1])).alias("p90"))
     return snapped.select("ledger_account", "accounts", F.col("p50").cast(MONEY), F.col("p90").cast(MONEY))
+
+
+def correspondence_in_roubles(pairs: DataFrame, currencies: DataFrame, rates: DataFrame) -> DataFrame:
+    """Monthly rouble turnover between ledger accounts, from :func:`account_pairs`.
+
+    Each leg converts as turnover does: in its account's snapshot currency at the rate starting that day, else at
+    one.  Legs of accounts without a snapshot add no amount.  Sums are rounded once.
+    """
+    priced = pairs
+    for side in ("debet", "credit"):
+        account = currencies.select(F.col("account_rk").alias(f"{side}_account_rk"), F.col("currency_rk").alias("_currency"), F.lit(True).alias("_known"))
+        rate = rates.select(F.col("currency_rk").alias("_currency"), F.col("on_date").alias("oper_date"), F.col("rate").alias("_rate"))
+        amount = F.col(f"{side}_amount").cast(MONEY) * F.coalesce("_rate", F.lit(1).cast(RATE))
+        priced = (priced.join(account, f"{side}_account_rk", "left").join(rate, ["_currency", "oper_date"], "left")
+                  .withColumn(f"{side}_roubles", F.when(F.col("_known"), amount)).drop("_currency", "_known", "_rate"))
+    return priced.groupBy(F.trunc("oper_date", "month").alias("month_start"), "debit_ledger", "credit_ledger").agg(
+        F.sum("postings").alias("postings"),
+        F.round(F.sum("debet_roubles"), 8).cast(WIDE_MONEY).alias("debet_amount_rub"),
+        F.round(F.sum("credit_roubles"), 8).cast(WIDE_MONEY).alias("credit_amount_rub"))
+
+
+def balance_by_ledger_day(balances: DataFrame, accounts: DataFrame, chart: DataFrame) -> DataFrame:
+    """Rouble balances per day, second-order ledger account and side.
+
+    An account's version on a day is the latest that has started, else its earliest; ledger accounts that
+    the chart does not hold are left out.
+    """
+    by_start = Window.partitionBy("account_rk").orderBy("data_actual_date")
+    known = accounts.select(
+        "account_rk", "char_type", "currency_code", F.col("account_number"),
+        F.when(F.row_number().over(by_start) > 1, F.col("data_actual_date")).alias("_from"),
+        F.lead("data_actual_date").over(by_start).alias("_before"))
+    valid = (F.col("_from").isNull() | (F.col("on_date") >= F.col("_from"))) & (F.col("_before").isNull() | (F.col("on_date") < F.col("_before")))
+    rows = balances.join(known, "account_rk").where(valid).withColumn("_key", ledger_prefix_int(F.col("account_number")))
+    charted = rows.join(chart.select(F.col("ledger_account").alias("_key")).distinct(), "_key")
+    rouble, amount = is_rouble(F.col("currency_code")), F.col("balance_out_rub")
+    return charted.groupBy("on_date", ledger_prefix(F.col("account_number")).alias("ledger_account"), F.col("char_type").alias("characteristic")).agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.sum(F.when(rouble, amount)).cast(WIDE_MONEY).alias("balance_rub"),
+        F.sum(F.when(rouble, F.lit(None)).otherwise(amount)).cast(WIDE_MONEY).alias("balance_val"),
+        F.sum(amount).cast(WIDE_MONEY).alias("balance_total"))
+
+
+def currency_position(balances: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Open position per day and currency, and what the change of its rate since the day before makes of it.
+
+    ``rates`` are interval rates per day.  A day without a rate counts as one, as balances value it.
+    """
+    versions = accounts.select("account_rk", "char_type", "currency_rk", "data_actual_date", "data_actual_end_date")
+    valid = F.col("on_date").between(F.col("data_actual_date"), F.col("data_actual_end_date"))
+    sign = side_sign(F.col("char_type"))
+    zero = F.lit(0).cast(WIDE_MONEY)
+    side = lambda wanted: F.coalesce(F.sum(F.when(sign == wanted, F.col("balance_out"))).cast(WIDE_MONEY), zero)
+    daily = balances.join(versions, "account_rk").where(valid).groupBy("on_date", "currency_rk").agg(
+        side(1).alias("active_balance"), side(-1).alias("passive_balance"))
+    priced = daily.join(rates.select("currency_rk", "on_date", F.col("rate").cast(RATE).alias("rate")), ["currency_rk", "on_date"], "left") \
+        .withColumn("position", (F.col("active_balance") - F.col("passive_balance")).cast(WIDE_MONEY))
+    counted = F.coalesce("rate", F.lit(1).cast(RATE))
+    day_before = priced.select("currency_rk", F.date_add("on_date", 1).alias("on_date"), F.col("position").cast(MONEY).alias("_position"), counted.alias("_rate"))
+    change = F.col("_position") * (counted - F.col("_rate")).cast(RATE)
+    return priced.join(day_before, ["currency_rk", "on_date"], "left").select(
+        "on_date", "currency_rk", "rate", "active_balance", "passive_balance", "position",
+        F.round(change, 8).cast(WIDE_MONEY).alias("revaluation_rub"))

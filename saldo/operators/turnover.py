@@ -5,7 +5,7 @@ scan and summed per (day, account) *before* any join: partial aggregation on
 the map side absorbs the bank-wide accounts that carry a large share of all
 legs, so no join or shuffle downstream ever sees a hot key.  The per-account
 currency then comes from the account's latest balance snapshot, and the rate
-is the one starting on the day itself (a size-checked broadcast join).
+is the one starting on the day itself (a small table that Spark broadcasts).
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.money import convert
-from saldo.operators.temporal import day, exact_rates
-from saldo.schemas import MONEY
+from saldo.operators.temporal import day, exact_rates, interval_rates
+from saldo.schemas import MONEY, RATE
 
 
 def posting_legs(postings: DataFrame) -> DataFrame:
@@ -55,15 +55,23 @@ def turnover_currency(snapshots: DataFrame) -> DataFrame:
 
 
 def account_turnover(postings: DataFrame, snapshots: DataFrame, rates: DataFrame,
-                     first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+                     first: dt.date | None = None, last: dt.date | None = None,
+                     interval: bool = False) -> DataFrame:
     """The turnover mart rows for operation days in [first, last].
 
     ``snapshots`` and ``rates`` are the merged detail tables.  Legs of accounts
     without any snapshot are dropped; the other leg of the posting still counts.
+    Amounts convert at the rate starting that day or, with ``interval``, at the one
+    whose interval contains it, of which two fail the job; this needs both bounds.
     """
     totals = leg_totals(in_range(postings, first, last))
     counted = totals.join(turnover_currency(snapshots), "account_rk")
-    priced = counted.join(exact_rates(rates), ["currency_rk", "on_date"], "left")
+    daily = exact_rates(rates)
+    if interval:
+        several = F.raise_error(F.lit("two rate intervals of a currency contain one day")).cast(RATE)
+        days = interval_rates(rates, first, last)
+        daily = days.withColumn("rate", F.when(F.col("intervals") > 1, several).otherwise(F.col("rate")))
+    priced = counted.join(daily, ["currency_rk", "on_date"], "left")
     return priced.select(
         "on_date",
         "account_rk",

@@ -9,9 +9,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saldo.operators import controls, lookups
-from saldo.operators.temporal import as_of
+from saldo.operators.temporal import as_of, day, exact_rates, interval_rates
 from saldo.operators.turnover import account_turnover, turnover_currency
 from saldo.plans.calendar import DEFAULT_CALENDAR as CAL
 from saldo.plans.jobs import LedgerRun
@@ -195,6 +196,38 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     return controls.constraint_violations(tables)
 
 
+def turnover_by_counterparty_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly rouble turnover per pair of debit and credit ledger accounts."""
+    ledger = _ledger(spark, folder)
+    pairs = controls.account_pairs(ledger.postings(), ledger.accounts(), CAL.span_first, CAL.span_last)
+    return controls.correspondence_in_roubles(pairs, turnover_currency(ledger.snapshots()), exact_rates(ledger.rates()))
+
+
+def account_turnover_interval_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily account turnover of the span with roubles at the rate valid on the day."""
+    ledger = _ledger(spark, folder)
+    return account_turnover(ledger.postings(), ledger.snapshots(), ledger.rates(), CAL.span_first, CAL.span_last, interval=True)
+
+
+def _span_balances(spark: SparkSession, folder: str) -> tuple[DataFrame, Ledger]:
+    run = LedgerRun.fresh(spark, folder, "span-balances")
+    run.write_balance_history(CAL.span_first, CAL.span_last)
+    return run.balance_mart(), run.ledger
+
+
+def balance_by_ledger_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily trial balance behind Form 101, opening day included."""
+    balances, ledger = _span_balances(spark, folder)
+    return controls.balance_by_ledger_day(balances, ledger.accounts(), ledger.chart())
+
+
+def currency_position_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily open position per currency and its revaluation."""
+    balances, ledger = _span_balances(spark, folder)
+    rates = interval_rates(ledger.rates(), CAL.span_first, CAL.span_last)
+    return controls.currency_position(balances.where(F.col("on_date") >= day(CAL.span_first)), ledger.accounts(), rates)
+
+
 # -- estimates -------------------------------------------------------------------
 def approx_active_accounts_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct accounts touched per operation day."""

@@ -1,8 +1,8 @@
 """Ledger jobs: compute a mart slice, write it, audit it.
 
 A :class:`LedgerRun` ties a ledger's detail tables to a warehouse.  Each step
-builds one DataFrame plan for its whole date range, writes it to a staging
-folder, swaps the affected date slices into place and appends audit rows.
+builds one DataFrame plan for its whole date range, writes the
+affected date slices, which replace the old ones at commit, and appends audit rows.
 Checks that must fail a step (overlapping versions or rates) are part of the
 plan, so a failing step never swaps anything.
 """

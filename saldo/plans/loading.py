@@ -34,7 +34,7 @@ class Loader:
         """Current rows of the table with their table order."""
         path = self.warehouse.path(detail_path(spec))
         if self.warehouse.exists(path):
-            return read_in_order(self.spark, path, spec.columns)
+            return read_in_order(self.spark, path, spec.columns, spec.schema)
         return self.ledger.ordered(spec)
 
     def table(self, spec: TableSpec) -> DataFrame:
@@ -49,6 +49,14 @@ class Loader:
             step.counts = [(None, lines_read(lines, spec))]
         return step.counts[0][1]
 
+    def loaded(self) -> Ledger:
+        """The ledger with every table that the warehouse holds in place of the stored one."""
+        ledger = self.ledger
+        for spec in DETAIL_TABLES:
+            if self.warehouse.exists(self.warehouse.path(detail_path(spec))):
+                ledger = ledger.with_table(spec.name, self.stored(spec))
+        return ledger
+
     def load_all(self, lines: DataFrame) -> list[tuple[int, str, str, int | None]]:
         """Run the six loads in order, stopping at the first failure; one outcome per load run."""
         outcomes = []

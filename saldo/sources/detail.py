@@ -13,6 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from saldo.schemas import ACCOUNTS, BALANCES, CHART, CURRENCIES, POSTINGS, RATES, TableSpec
 from saldo.session import apply_defaults
@@ -25,9 +26,12 @@ def table_order() -> Column:
     return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
 
 
-def read_in_order(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The Parquet table at ``path`` with its columns and an ``_ord`` position."""
-    return spark.read.parquet(path).select(*columns, table_order().alias(ORDER_COL))
+def read_in_order(spark: SparkSession, path: str, columns: list[str], schema: StructType | None = None) -> DataFrame:
+    """The Parquet table at ``path`` with its columns and an ``_ord`` position.
+
+    A table that may hold no rows, and so no files, needs its ``schema``.
+    """
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path).select(*columns, table_order().alias(ORDER_COL))
 
 
 def merge_by_rule(rows: DataFrame, spec: TableSpec, order_col: str = ORDER_COL) -> DataFrame:

@@ -4,7 +4,7 @@ Extract files arrive as rows of (file_name, line_no, raw bytes).  Decoding,
 splitting on ``;`` with quoted fields, and matching fields to the header's
 column names are all column expressions, so a delivery of any size is parsed
 in parallel.  A file's header is joined to its data lines by file name; there
-is one header row per file, a small, size-checked broadcast side.
+is one header row per file, which Spark broadcasts while they are few.
 """
 
 from __future__ import annotations
