@@ -15,7 +15,10 @@ from saldo.llm.storage import written
 # Vectors, about, that the list centres are fitted on; every vector is then put in a list and can be found.
 SAMPLE_VECTORS = 20_000
 LISTS = 64
-PROBES = 16
+# Lists that a query probes.  So many are needed for vectors without clusters, whose neighbours lie in any
+# direction: of 10,000 to 50,000 such vectors with 64 dimensions, 16 lists held 70% of the nearest five and 40
+# held 95%.  Clustered vectors need fewer.
+PROBES = 44
 # Rows of a list, and queries probing it, that one task group takes; longer lists are cut.
 GROUP_ROWS = 8_192
 # Dimensions added between two tests, and how many standard errors a partial distance may mislead by.

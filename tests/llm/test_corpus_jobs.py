@@ -82,6 +82,17 @@ def test_nearest_vectors_with_odd_and_equal_ones(spark):
     assert nearest_vectors(table.limit(0), table, 5).count() == 0
 
 
+def test_most_neighbours_are_found_without_clusters(spark):
+    vectors = np.random.default_rng(6).normal(size=(3000, 64))
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for row in nearest_vectors(table, table.filter("vec_id % 50 = 0"), 5).collect():
+        found[row["query_id"]].add(row["vec_id"])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    wanted = {i: set(np.argsort(-(units @ units[i]))[1:6].tolist()) for i in range(0, 3000, 50)}
+    assert sum(len(wanted[i] & found[i]) for i in wanted) >= 0.9 * 5 * len(wanted)
+
+
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 
 
