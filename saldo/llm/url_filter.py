@@ -33,6 +33,8 @@ http://payday-loans.example.org/apply-now
 https://replica-watches.example.com/cheap
 http://click-ads.example.net/track?ref=x
 https://win-free-prize.example.org/claim
+http://ads-server.example.com/banner
+https://sports-bets.example.org/odds
 """
 ALLOWED_URLS = """
 https://www.example.com/en/148.html
@@ -53,6 +55,9 @@ https://anderen.example.net/de/612
 https://blog.nation.example.com/fr/65.html
 http://open-data.example.org/tables/3
 https://encyclopedia.example.com/wiki/bridge
+http://northern.example.com/en/6
+https://orchard.example.com/fr/31
+http://orchestra.example.com/en/205
 """
 
 
