@@ -56,7 +56,9 @@ def exact_duplicates(docs: DataFrame, every_digest: bool = False) -> DataFrame:
         .agg(F.count("*").alias("group_size"), F.max(F.struct("doc_id", "row")).alias("best"))
         .filter("group_size > 1")
     )
-    return rows.join(groups, rows.text_sha256 == groups.digest, "left").select(
+    # Rows without a full hash look for their own number, which no group has, so that they do not meet in one task.
+    sought = F.coalesce(rows.text_sha256, rows.row.cast("string"))
+    return rows.join(groups, sought == groups.digest, "left").select(
         "doc_id",
         F.when(F.col("best").isNull(), F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),

@@ -291,9 +291,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     links = _cut(grouped, "component", F.col("parts"), ["node", "shingles"]).mapInArrow(_grouped(compare), "a long, b long")
     linked = connected_components(links).withColumnRenamed("node", "linked")
-    placed = rows.select("doc_id", "n_shingles", "node").join(linked, F.col("node") == F.col("linked"), "left")
+    # Documents without shingles get numbers below zero, which no set has, so that they do not meet in one task.
+    alone = -1 - F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    placed = rows.select("doc_id", "n_shingles", F.coalesce("node", alone).alias("node")).join(linked, F.col("node") == F.col("linked"), "left")
     placed = placed.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
-    ids = placed.filter("component is not null").groupBy(F.col("component").alias("c")).agg(F.min("doc_id").alias("least_id"))
+    ids = placed.filter("component >= 0").groupBy(F.col("component").alias("c")).agg(F.min("doc_id").alias("least_id"))
     return placed.join(ids, F.col("component") == F.col("c"), "left").select(
-        "doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("least_id")).alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("component") < 0, F.col("doc_id")).otherwise(F.col("least_id")).alias("component_id")
     )
