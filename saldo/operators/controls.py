@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,9 @@ from saldo.operators.temporal import day, explode_days, overlapping_pairs, singl
 from saldo.operators.turnover import in_range, posting_legs
 from saldo.schemas import ACTIVE, MONEY, PASSIVE, RATE, WIDE_MONEY, TableSpec
 
+# Join keys over which the rows of one large group are spread.
+JOIN_PARTS = 32
+
 
 def account_statement(balances: DataFrame, turnover: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Per balance row of [first, last]: balance of the day before, the day's debit and credit, balance."""
@@ -139,35 +142,48 @@ def rate_coverage_gaps(rates: DataFrame, accounts: DataFrame, first: dt.date, la
         F.count(F.lit(1)).alias("days")).drop("_grp")
 
 
-def account_pairs(postings: DataFrame, accounts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Postings per day and account pair, with the ledger accounts of the versions valid that day.
-
-    Postings are first summed per (day, debit account, credit account).  Each
-    side is then joined to the account's single-version segments (days on
-    which exactly one version is valid), so a leg matches at most one segment
-    and a leg on a day with no or several valid versions maps to null.
-    """
-    pairs = in_range(postings, first, last).groupBy("oper_date", "debet_account_rk", "credit_account_rk").agg(
+def _pair_sums(postings: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Postings summed per day, debit account and credit account."""
+    return in_range(postings, first, last).groupBy("oper_date", "debet_account_rk", "credit_account_rk").agg(
         F.count(F.lit(1)).alias("postings"),
         F.sum("debet_amount").alias("debet_amount"),
         F.sum("credit_amount").alias("credit_amount"))
-    segments = single_version_segments(
+
+
+def _ledger_segments(accounts: DataFrame) -> DataFrame:
+    """Per account, the runs of days with one valid version and that version's ledger account."""
+    return single_version_segments(
         accounts.withColumn("_ledger", ledger_prefix(F.col("account_number"))),
         "account_rk", "data_actual_date", "data_actual_end_date", ["_ledger"])
 
-    def mapped(df: DataFrame, account_col: str, out: str) -> DataFrame:
-        seg = segments.select(F.col("account_rk").alias("_acc"), F.col("seg_start").alias("_s"),
-                              F.col("seg_end").alias("_e"), F.col("_ledger").alias(out))
-        cond = ((F.col(account_col) == F.col("_acc"))
-                & (F.col("oper_date") >= F.col("_s")) & (F.col("oper_date") <= F.col("_e")))
-        return df.join(seg, cond, "left").drop("_acc", "_s", "_e")
 
-    return mapped(mapped(pairs, "debet_account_rk", "debit_ledger"), "credit_account_rk", "credit_ledger")
+def _with_ledger(legs: DataFrame, segments: DataFrame, account_col: str, out: str) -> DataFrame:
+    """Add the ledger account of ``account_col`` on the day; null on days with no or several valid versions."""
+    seg = segments.select(F.col("account_rk").alias("_acc"), F.col("seg_start").alias("_s"),
+                          F.col("seg_end").alias("_e"), F.col("_ledger").alias(out))
+    cond = ((F.col(account_col) == F.col("_acc"))
+            & (F.col("oper_date") >= F.col("_s")) & (F.col("oper_date") <= F.col("_e")))
+    return legs.join(seg, cond, "left").drop("_acc", "_s", "_e")
+
+
+def account_pairs(postings: DataFrame, accounts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Postings per day and account pair, with the ledger accounts of the versions valid that day."""
+    segments = _ledger_segments(accounts)
+    debit = _with_ledger(_pair_sums(postings, first, last), segments, "debet_account_rk", "debit_ledger")
+    return _with_ledger(debit, segments, "credit_account_rk", "credit_ledger")
 
 
 def ledger_correspondence(postings: DataFrame, accounts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Monthly postings between debit and credit ledger accounts."""
-    both = account_pairs(postings, accounts, first, last)
+    """Monthly postings between debit and credit ledger accounts.
+
+    Debit accounts give way to their few ledger accounts before the credit side is looked up, so a credit
+    account that every debit account posts to has a few rows a day in the second join.
+    """
+    segments = _ledger_segments(accounts)
+    debit = _with_ledger(_pair_sums(postings, first, last), segments, "debet_account_rk", "debit_ledger")
+    summed = debit.groupBy("oper_date", "debit_ledger", "credit_account_rk").agg(
+        *[F.sum(c).alias(c) for c in ("postings", "debet_amount", "credit_amount")])
+    both = _with_ledger(summed, segments, "credit_account_rk", "credit_ledger")
     return both.groupBy(F.trunc("oper_date", "month").alias("month_start"), "debit_ledger", "credit_ledger").agg(
         F.sum("postings").alias("postings"),
         F.sum("debet_amount").cast(WIDE_MONEY).alias("debet_amount"),
@@ -277,30 +293,29 @@ def heavy_accounts(postings: DataFrame, share_floor: float = 0.01) -> DataFrame:
     return counts.where(F.col("legs_estimate") > F.lit(share_floor * total_legs))
 
 
+def _distinct_estimate(column: str) -> Column:
+    """Estimated distinct values: 2**14 registers keep the standard error under 1%, and small groups stay near exact."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(14))).cast("double")
+
+
 def active_accounts_per_day(postings: DataFrame) -> DataFrame:
-    """Per operation day: distinct accounts on either leg.
+    """Per operation day: estimated distinct accounts on either leg, from mergeable sketches.
 
-    Counted exactly: Spark plans a distinct count as an aggregation on
-    (day, account) followed by a count per day, both with map-side partial
-    aggregation, so busy accounts and busy days stay spread over tasks.  A
-    HyperLogLog sketch would save memory but cannot promise a 5% bound on
-    small groups, where register collisions dominate.
+    Tasks send one sketch per day instead of the day's accounts.
     """
     accounts = postings.select("oper_date", F.explode(F.array("credit_account_rk", "debet_account_rk")).alias("a"))
-    return accounts.groupBy("oper_date").agg(F.countDistinct("a").cast("double").alias("active_accounts_estimate"))
+    return accounts.groupBy("oper_date").agg(_distinct_estimate("a").alias("active_accounts_estimate"))
 
 
 def distinct_counterparties(postings: DataFrame) -> DataFrame:
-    """Per account: distinct accounts on the other leg of its postings.
+    """Per account: estimated distinct accounts on the other leg of its postings, from mergeable sketches.
 
-    Counted exactly as a two-level aggregation: distinct (account, other)
-    pairs are spread by both keys, so a bank-wide account with counterparties
-    everywhere never gathers in one task before its pairs are reduced.
+    A bank-wide account with counterparties everywhere leaves each task as one sketch of bounded size.
     """
     pairs = postings.select(F.inline(F.array(
         F.struct(F.col("debet_account_rk").alias("account_rk"), F.col("credit_account_rk").alias("other")),
         F.struct(F.col("credit_account_rk").alias("account_rk"), F.col("debet_account_rk").alias("other")))))
-    return pairs.groupBy("account_rk").agg(F.countDistinct("other").cast("double").alias("counterparties_estimate"))
+    return pairs.groupBy("account_rk").agg(_distinct_estimate("other").alias("counterparties_estimate"))
 
 
 def balance_quantiles(balances: DataFrame, accounts: DataFrame, on: dt.date, accuracy: int = 10_000) -> DataFrame:
@@ -310,19 +325,22 @@ def balance_quantiles(balances: DataFrame, accounts: DataFrame, on: dt.date, acc
     rank from mergeable sketches (partial aggregation, so a large ledger
     account never gathers in one task), but it works in doubles, which can
     miss the last decimal of a 16-digit balance.  A second aggregation snaps
-    each estimate to the nearest balance present in the group.
+    each estimate to the nearest balance present in the group.  Estimates are
+    repeated for JOIN_PARTS parts of their group, so that the balances of a
+    large ledger account meet them in as many tasks.
     """
     versions = single_version_by_day(accounts, on, on).select(
         "account_rk", "on_date", "versions", ledger_prefix(F.col("account_number")).alias("ledger_account"))
     rows = require_single_version(
         balances.where((F.col("on_date") == day(on)) & F.col("balance_out_rub").isNotNull())
         .join(versions, ["account_rk", "on_date"]), ["ledger_account"]) \
-        .select("ledger_account", "balance_out_rub")
+        .select("ledger_account", "balance_out_rub", F.pmod(F.xxhash64("account_rk"), F.lit(JOIN_PARTS)).alias("_part"))
     approx = rows.groupBy("ledger_account").agg(
         F.count(F.lit(1)).alias("accounts"),
         F.percentile_approx(F.col("balance_out_rub").cast("double"), [0.5, 0.9], accuracy).alias("_q"))
     value = F.col("balance_out_rub")
-    snapped = rows.join(approx, "ledger_account").groupBy("ledger_account", "accounts").agg(
+    parts = approx.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1))))
+    snapped = rows.join(parts, ["ledger_account", "_part"]).groupBy("ledger_account", "accounts").agg(
         F.min_by(value, F.abs(value.cast("double") - F.col("_q")[0])).alias("p50"),
         F.min_by(value, F.abs(value.cast("double") - F.col("_q")[1])).alias("p90"))
     return snapped.select("ledger_account", "accounts", F.col("p50").cast(MONEY), F.col("p90").cast(MONEY))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.dates import parse_date
+from saldo.operators.controls import JOIN_PARTS
 from saldo.schemas import ACTIVE, DETAIL_TABLES, PASSIVE
 from saldo.sources.extracts import csv_cells, data_lines, decoded_lines, field
 
@@ -52,27 +53,27 @@ def parsed_dates(lines: DataFrame) -> DataFrame:
 def _earlier_repeats(rows: DataFrame, group: list[str]) -> DataFrame:
     """Lines whose ``group`` value equals that of an earlier line (file name, then line number).
 
-    The first position per group is found by aggregation (partially on the
-    map side), so a value shared by a large share of lines never gathers them
-    in one task.
+    Those are all lines but the first of each group.  First lines are found by
+    aggregation and taken out by position, so a value shared by a large share
+    of lines never gathers them in one task.
     """
-    first = rows.groupBy(*group).agg(F.min("_pos").alias("_first"))
-    return rows.join(first, group).where(F.col("_pos") > F.col("_first")).select("file_name", "line_no")
+    first = rows.groupBy(*group).agg(F.min("_pos").alias("_pos"))
+    return rows.join(first, ["_pos", *group], "left_anti").select("file_name", "line_no")
 
 
 def _conflicting_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     """Lines with an earlier line of the same key but other text.
 
-    With T1 the text of the key's first line and P2 the first position of a
-    line whose text differs from T1, a line is flagged when its text differs
-    from T1 (it is not the first) or when P2 comes before it.
+    These are the lines from the one on that first brings a second text for the
+    key.  Its position is repeated for JOIN_PARTS parts of the key's lines, so
+    that the lines of a frequent key meet it in as many tasks.
     """
-    first = rows.groupBy(*key).agg(F.min_by("text", "_pos").alias("_t1"))
-    tagged = rows.join(first, key)
-    other = tagged.where(F.col("text") != F.col("_t1")).groupBy(*key).agg(F.min("_pos").alias("_p2"))
-    flagged = tagged.join(other, key, "left").where(
-        (F.col("text") != F.col("_t1")) | (F.col("_p2") < F.col("_pos")))
-    return flagged.select("file_name", "line_no")
+    texts = rows.groupBy(*key, "text").agg(F.min("_pos").alias("_second"))
+    by_position = Window.partitionBy(*key).orderBy("_second")
+    second = texts.withColumn("_nth", F.row_number().over(by_position)).where(F.col("_nth") == 2).select(*key, "_second")
+    parts = second.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1))))
+    spread = rows.withColumn("_part", F.pmod(F.xxhash64("_pos"), F.lit(JOIN_PARTS)))
+    return spread.join(parts, [*key, "_part"]).where(F.col("_pos") >= F.col("_second")).select("file_name", "line_no")
 
 
 def _key_text():
