@@ -56,6 +56,8 @@ def exact_duplicates(docs: DataFrame, every_digest: bool = False) -> DataFrame:
         .agg(F.count("*").alias("group_size"), F.max(F.struct("doc_id", "row")).alias("best"))
         .filter("group_size > 1")
     )
+    # Written, the groups have a known size, and Spark can broadcast them or split the copies of one text over tasks.
+    groups = written(groups, "text-groups")
     # Rows without a full hash look for their own number, which no group has, so that they do not meet in one task.
     sought = F.coalesce(rows.text_sha256, rows.row.cast("string"))
     return rows.join(groups, sought == groups.digest, "left").select(
