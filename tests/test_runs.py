@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter
 
@@ -78,6 +79,11 @@ def _legs(folder):
     return t
 
 
+def test_restatement_without_late_postings_changes_nothing(spark, sf0001):
+    run = LedgerRun.fresh(spark, sf0001, "nothing-late")
+    assert runs.restate(run, dt.datetime(2100, 1, 1)).count() == 0
+
+
 def test_estimates_within_bounds(spark, sf001):
     postings = _legs(sf001)
     per_day, counterparties, legs = {}, {}, Counter()
