@@ -89,6 +89,35 @@ def merged_load(stored: DataFrame, parsed: DataFrame, spec: TableSpec) -> DataFr
     return merge_by_rule(both, spec).drop(ORDER_COL)
 
 
+def key_changes(stored: DataFrame, parsed: DataFrame, spec: TableSpec) -> DataFrame:
+    """What loading ``parsed`` would do to the keys of a merged table, as one row of counts.
+
+    Delivered keys are added, changed (any column differs after the load) or unchanged.  A delivered key counts as
+    ignored as well when one of its lines has another value for a kept column than the row has after the load.
+    Every column of every line is evaluated, so a bad line fails this as it would fail the load.
+    """
+    both = stored_first(stored.select(*spec.columns, ORDER_COL)).unionByName(parsed)
+    delivered = F.col(f"{ORDER_COL}.src") == 1
+    updated, kept = F.struct(*spec.updated), F.struct(*spec.kept, F.lit(0).alias("none"))
+    keys = both.groupBy(*spec.key).agg(
+        F.bool_or(delivered).alias("delivered"),
+        F.bool_or(~delivered).alias("stored"),
+        F.max_by(updated, ORDER_COL).alias("after"),
+        F.max_by(F.when(~delivered, updated), F.when(~delivered, F.col(ORDER_COL))).alias("before"),
+        F.min_by(kept, ORDER_COL).alias("kept"),
+        # All delivered values equal the kept one if the smallest and the largest do.
+        F.min(F.when(delivered, kept)).alias("least"),
+        F.max(F.when(delivered, kept)).alias("most"),
+    ).where("delivered")
+    same = F.col("before").eqNullSafe(F.col("after"))
+    return keys.agg(
+        F.count_if(~F.col("stored")).alias("keys_added"),
+        F.count_if(F.col("stored") & ~same).alias("keys_changed"),
+        F.count_if(F.col("stored") & same).alias("keys_unchanged"),
+        F.count_if(~F.col("kept").eqNullSafe(F.col("least")) | ~F.col("kept").eqNullSafe(F.col("most"))).alias("keys_ignored"),
+    )
+
+
 def lines_read(lines: DataFrame, spec: TableSpec) -> int:
     """Number of data lines in the extract's files, repeats included."""
     return lines.where(F.col("file_name").startswith(f"{spec.extract}__") & (F.col("line_no") > 1)).count()

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.operators.extract_checks import parsed_dates, quality_findings
-from saldo.operators.loading import lines_read, merged_load, parse_extract
+from saldo.operators.loading import key_changes, lines_read, merged_load, parse_extract
 from saldo.plans.audit import SCRIPT_METHOD, audited
 from saldo.schemas import ACCOUNTS, BALANCES, CHART, CURRENCIES, DETAIL_TABLES, POSTINGS, RATES, TableSpec
 from saldo.session import new_workdir
@@ -69,6 +70,22 @@ class Loader:
             outcomes.append((order, spec.audit_name, "success", count))
         return outcomes
 
+    def preview(self, spec: TableSpec, lines: DataFrame) -> tuple[int | None, ...]:
+        """Keys that loading the lines would add, change, leave and partly ignore; nothing is written.
+
+        The counts are null for a table that is reloaded whole and for a delivery that the load would reject.
+        """
+        if not spec.key:
+            return (None,) * 4
+        try:
+            return tuple(key_changes(self.stored(spec), parse_extract(lines, spec), spec).first())
+        except ValueError:
+            return (None,) * 4
+        except PySparkException as error:
+            if "USER_RAISED_EXCEPTION" not in str(error):
+                raise
+            return (None,) * 4
+
 
 def _loader(spark: SparkSession, folder: str) -> tuple[Loader, DataFrame]:
     ledger = Ledger(spark, folder)
@@ -120,6 +137,14 @@ def load_detail_layer(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(outcomes, schema)
 
 
+def delivery_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """What a delivery would change in each detail table, before it is loaded; one row per table."""
+    loader, lines = _loader(spark, folder)
+    rows = [(spec.audit_name, lines_read(lines, spec), *loader.preview(spec, lines)) for spec in DETAIL_TABLES]
+    counts = "keys_added bigint, keys_changed bigint, keys_unchanged bigint, keys_ignored bigint"
+    return spark.createDataFrame(rows, f"table_name string, lines_read bigint, {counts}")
+
+
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every extract data field by its header column name."""
     return csv_cells(Ledger(spark, folder).extract_lines())
