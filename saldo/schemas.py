@@ -47,7 +47,6 @@ class TableSpec:
     max_length: dict[str, int] = field(default_factory=dict)
     date_format: str = "yyyy-M-d"
     lenient_dates: tuple[str, ...] = ()
-    legacy_encoding: bool = False
     cut_to: dict[str, int] = field(default_factory=dict)
 
     @property
@@ -133,7 +132,6 @@ CURRENCIES = TableSpec(
     updated=("currency_code", "code_iso_char"),
     required=("currency_rk", "data_actual_date"),
     max_length={"currency_code": 3, "code_iso_char": 3},
-    legacy_encoding=True,
     cut_to={"currency_code": 3, "code_iso_char": 3},
 )
 
@@ -190,7 +188,6 @@ CHART = TableSpec(
 
 # Load order of the detail layer.
 DETAIL_TABLES = (BALANCES, POSTINGS, ACCOUNTS, CURRENCIES, RATES, CHART)
-SPEC_BY_NAME = {spec.name: spec for spec in DETAIL_TABLES}
 
 TURNOVER_MART = _struct(
     ("on_date", T.DateType()),
@@ -232,7 +229,6 @@ def _form_fields() -> list[tuple[str, T.DataType]]:
 
 
 FORM101 = _struct(*_form_fields())
-FORM_KEY = ("from_date", "to_date", "chapter", "ledger_account", "characteristic")
 
 AUDIT_LOG = T.StructType([
     T.StructField("log_id", T.LongType(), False),
@@ -245,9 +241,3 @@ AUDIT_LOG = T.StructType([
     T.StructField("method", T.StringType(), True),
     T.StructField("on_date", T.DateType(), True),
 ])
-
-# Audit names of the computed tables.
-TURNOVER_TABLE = "dm.dm_account_turnover_f"
-BALANCE_TABLE = "dm.dm_account_balance_f"
-FORM_TABLE = "dm.dm_f101_round_f"
-FORM_COPY_TABLE = "dm.dm_f101_round_f_v2"
