@@ -65,7 +65,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int =
     Sources, in code point order with null last, take the weights in turn.  Each source's documents are
     shuffled by a hash and laid end to end, again and again, in blocks of BLOCK_WORDS words.  The schedule's
     slots go to sources by their van der Corput points, and the n-th slot of a source takes its n-th block, so
-    that any stretch of the mixture holds the sources in proportion.  Reruns agree.
+    that any stretch of the schedule holds the sources in proportion.  What the schedule leaves of a source's
+    target follows in closing slots, so that every source gets its target to the word, and a word at least if
+    its target is above zero.  Reruns agree.
 
     Takes `doc_id`, `text` and `source`; other columns are ignored.  Returns two tables.  The first has one row
     per input row: doc_id, size (words), source, source_size, target, taken (words the mixture takes,
@@ -86,9 +88,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int =
     slots = -(-total // BLOCK_WORDS)
     edges = np.round(np.cumsum([0.0, *targets]) / max(total, 1) * (1 << POINT_BITS)).astype(np.int64)
     edges[-1] = 1 << POINT_BITS
-    # A slot beyond a source's bound or its last whole block takes what is left there.
-    given = np.diff(points_below(np.full(len(edges), slots), edges)) * BLOCK_WORDS
-    ends = [min(int(words), most * size) for words, size in zip(given, sizes, strict=True)]
+    # A slot takes what is left of its source's target, which may be less than a block or nothing.
+    ends = [min(max(round(target), int(target > 0)), most * size) for target, size in zip(targets, sizes, strict=True)]
+    given = np.diff(points_below(np.full(len(edges), slots), edges))
+    blocks = -(-np.array(ends, np.int64) // BLOCK_WORDS)
+    closing = np.cumsum([0, *np.maximum(blocks - given, 0)])
     known = [(s["source"], i, s["size"], targets[i], ends[i]) for i, s in enumerate(sources)]
     table = spark.createDataFrame(known, "source string, number int, source_size long, target double, end long")
 
@@ -97,9 +101,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int =
             slot = batch.column("slot").to_numpy()
             number = np.searchsorted(edges, schedule_points(slot), side="right") - 1
             block = points_below(slot, edges[number + 1]) - points_below(slot, edges[number])
+            late = slot >= slots
+            number[late] = np.searchsorted(closing, slot[late] - slots, side="right") - 1
+            block[late] = given[number[late]] + slot[late] - slots - closing[number[late]]
             yield pa.RecordBatch.from_pydict({"slot": slot, "number": pa.array(number, pa.int32()), "block": block})
 
-    dealt = spark.range(slots).toDF("slot").mapInArrow(deal, "slot long, number int, block long")
+    dealt = spark.range(slots + int(closing[-1])).toDF("slot").mapInArrow(deal, "slot long, number int, block long")
 
     # Where each document lies in its source: words in earlier parts, and before it in its own part.
     by_part = rows.groupBy("source", "part").agg(F.sum("size").alias("words"))

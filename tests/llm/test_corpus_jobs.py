@@ -154,6 +154,15 @@ def test_mixture_meets_targets(odd_documents, no_documents, spark, monkeypatch):
     assert mix_sources(no_documents)[0].count() == 0
 
 
+def test_small_sources_get_their_targets(spark):
+    rows = [(i, " ".join(["word"] * (20 + i % 30)), "en", f"site{i:03}") for i in range(90)]
+    plan, mixture = mix_sources(documents(spark, [*rows, (900, "word " * 3000, "en", "large")]))
+    found = plan.collect()
+    assert len(found) == 91 and all(row["taken"] == max(1, round(row["target"])) for row in found)
+    slots = mixture.groupBy("slot").sum("words").collect()
+    assert max(row[1] for row in slots) <= source_mix.BLOCK_WORDS and sum(row[1] for row in slots) == sum(row["taken"] for row in found)
+
+
 def test_license_notices(spark, odd_documents, no_documents):
     mit = TEMPLATES["MIT"][1]
     wrapped = "\n".join([mit[:90], mit[90:200], mit[200:]])
