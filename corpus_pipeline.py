@@ -1,12 +1,12 @@
 """Prepare a table of documents for training: from raw texts to packed sequences.
 
 Each stage is a function of (spark, docs, folder) that works on all that the stage before it kept.  All but the last
-return the columns of `docs`.  Documents are told apart by doc_id, so rows that share one stay or go together.
+return the columns of `docs`.  Every row is judged on its own, also where rows share a doc_id or have none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.llm.binary_packing import pack_by_length
@@ -14,34 +14,57 @@ from saldo.llm.exact_dedup import exact_duplicates
 from saldo.llm.jaccard_join import similar_documents
 from saldo.llm.language_crf import UNDETERMINED, detect_languages, train_language_model
 from saldo.llm.source_mix import mix_sources
+from saldo.llm.storage import written
 from saldo.llm.tokenizing import tokenizer_file
 from saldo.session import new_workdir
 
 # A text whose likeliest language holds fewer of its words is taken for noise.
 LEAST_LANGUAGE_SHARE = 0.4
+# Column of the numbers that tell the rows of a stage apart.
+ROW = "stage_row"
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose id is in the column `chosen_id`."""
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")), "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, written so that it stays the same."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """Texts with their row numbers as doc_id, for operators that return only that."""
+    return numbered.select(F.col(ROW).alias("doc_id"), *[name for name in numbered.columns if name not in ("doc_id", ROW)])
+
+
+def _only(numbered: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents whose row number is in the column ROW of `chosen`."""
+    return numbered.join(chosen.select(ROW), ROW, "left_semi").drop(ROW)
+
+
+def _one_of_each(numbered: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
+    """One document of each `group` of row numbers: the one whose struct of doc_id and row number `best` picks."""
+    placed = groups.join(numbered.select(ROW, "doc_id"), ROW)
+    return _only(numbered, placed.groupBy("group").agg(best.alias("best")).select(f"best.{ROW}"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without words, and those in no language that the model knows."""
-    found = detect_languages(docs, train_language_model(docs))
+    numbered = _numbered(docs)
+    found = detect_languages(_by_row(numbered), train_language_model(docs))
     known = found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE))
-    return _only(docs, known.select(F.col("doc_id").alias("chosen_id")))
+    return _only(numbered, known.withColumnRenamed("doc_id", ROW))
 
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group with equal texts."""
-    return _only(docs, exact_duplicates(docs).filter("kept").select(F.col("doc_id").alias("chosen_id")))
+    """Keep one document of each group with equal texts, that with the largest doc_id."""
+    numbered = _numbered(docs)
+    groups = exact_duplicates(_by_row(numbered)).select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group"))
+    return _one_of_each(numbered, groups, F.max(F.struct("doc_id", ROW)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group that shares most of its runs of words."""
-    groups = similar_documents(docs)
-    return _only(docs, groups.filter("doc_id <=> component_id").select(F.col("doc_id").alias("chosen_id")))
+    """Keep one document of each group that shares most of its runs of words, that with the smallest doc_id."""
+    numbered = _numbered(docs)
+    groups = similar_documents(_by_row(numbered)).select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))
+    return _one_of_each(numbered, groups, F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", ROW)))
 
 
 def weigh_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,9 +72,10 @@ def weigh_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
     A document appears as often as the mixture takes its first word.
     """
-    taken = mix_sources(docs)[0].filter("passes > 0").groupBy(F.col("doc_id").alias("chosen_id")).agg(F.max("passes").alias("passes"))
-    repeated = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("chosen_id")))
-    return repeated.withColumn("passes", F.explode(F.sequence(F.lit(1), F.col("passes").cast("int")))).select(docs.columns)
+    numbered = _numbered(docs)
+    taken = mix_sources(numbered, row=ROW)[0].filter("passes > 0")
+    times = taken.select(ROW, F.explode(F.sequence(F.lit(1), F.col("passes").cast("int"))).alias("time"))
+    return numbered.join(times, ROW).select(*[numbered[name] for name in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

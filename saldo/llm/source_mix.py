@@ -59,7 +59,7 @@ def schedule_points(slots: np.ndarray) -> np.ndarray:
     return points
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int = 3) -> tuple[DataFrame, DataFrame]:
+def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int = 3, row: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Plan a mixture as large as the input in which every source takes its target share.
 
     Sources, in code point order with null last, take the weights in turn.  Each source's documents are
@@ -73,14 +73,18 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int =
     per input row: doc_id, size (words), source, source_size, target, taken (words the mixture takes,
     repeats counted) and passes (how often it takes the document's first word).  The second is the mixture:
     slot, doc_id, first_word and words of every stretch.  Empty and null texts have size 0 and are never
-    taken; repeated rows count each; one number per source passes through the driver.
+    taken; repeated rows count each; one number per source passes through the driver.  `row` may name a column of
+    distinct row numbers, which the first table then has as well.
     """
     spark = docs.sparkSession
     sized = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+        F.col("doc_id").cast("long").alias("doc_id"),
+        "source",
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        (F.col(row) if row else F.monotonically_increasing_id()).alias("row"),
     )
     part = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(9)), 54)
-    rows = written(sized.withColumns({"part": part, "row": F.monotonically_increasing_id()}), "document-sizes")
+    rows = written(sized.withColumn("part", part), "document-sizes")
     sources = rows.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.col("source").asc_nulls_last()).collect()
     sizes = [source["size"] for source in sources]
     targets = share_targets(sizes, [weights[i % len(weights)] for i in range(len(sources))], most)
@@ -138,6 +142,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int =
     )
     taken = mixture.groupBy("row").agg(F.sum("words").alias("taken"), F.count_if(F.col("first_word") == 0).alias("passes"))
     plan = placed.join(taken, "row", "left").select(
-        "doc_id", "size", "source", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), F.coalesce("passes", F.lit(0)).alias("passes")
+        "doc_id",
+        "size",
+        "source",
+        "source_size",
+        "target",
+        F.coalesce("taken", F.lit(0)).alias("taken"),
+        F.coalesce("passes", F.lit(0)).alias("passes"),
+        *([F.col("row").alias(row)] if row else []),
     )
     return plan, mixture.drop("row")
