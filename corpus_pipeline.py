@@ -18,8 +18,9 @@ from saldo.llm.storage import written
 from saldo.llm.tokenizing import tokenizer_file
 from saldo.session import new_workdir
 
-# A text whose likeliest language holds fewer of its words is taken for noise.
-LEAST_LANGUAGE_SHARE = 0.4
+# A text whose words' languages are less certain on average is taken for noise.  Prose in one or several known
+# languages lies above 0.9, and random letters mostly below 0.8.
+LEAST_CERTAINTY = 0.8
 # Column of the numbers that tell the rows of a stage apart.
 ROW = "stage_row"
 
@@ -46,10 +47,16 @@ def _one_of_each(numbered: DataFrame, groups: DataFrame, best: Column) -> DataFr
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without words, and those in no language that the model knows."""
+    """Drop documents without letters, and those whose words belong to no language that the model knows.
+
+    Mixed languages stay.  Without labels to learn from, every document with letters does.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.filter(F.regexp_like("text", F.lit(r"\p{L}")))
     numbered = _numbered(docs)
-    found = detect_languages(_by_row(numbered), train_language_model(docs))
-    known = found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE))
+    found = detect_languages(_by_row(numbered), model, certainty=True)
+    known = found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("certainty") >= LEAST_CERTAINTY))
     return _only(numbered, known.withColumnRenamed("doc_id", ROW))
 
 

@@ -234,13 +234,14 @@ def label_words(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.n
     return marginals(factors, offsets, model.transitions), spelled[codes], offsets
 
 
-def detect_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def detect_languages(docs: DataFrame, model: LanguageModel, certainty: bool = False) -> DataFrame:
     """Predict the language of every whole text from its words' languages.
 
     Takes `doc_id` and `text`; other columns are ignored.  Returns one row per input row: doc_id, lang_pred (the
     language with the largest share of words), score (that share) and languages (all that hold a word, in
     order of name).  A null text, or one without letters, is `und` with score 0, as is any text if the model
-    knows no language.  Repeated rows are judged each.
+    knows no language.  Repeated rows are judged each.  With `certainty` there is a column of that name: the mean of
+    each word's highest probability, which is high for mixed languages too, and 0 for `und`.
     """
     shared: Broadcast = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -256,14 +257,16 @@ def detect_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         known = (totals > 0) & bool(names)
         best = shares.argmax(axis=1) if names else np.zeros(len(totals), np.int64)
         score = np.where(known, shares.max(axis=1, initial=0) / np.maximum(totals, 1), 0.0)
+        sure = sums_per_text(chances.max(axis=1, initial=0) * spelled, offsets) / np.maximum(totals, 1) if certainty else None
         return pa.RecordBatch.from_pydict(
             {
                 "doc_id": batch.column("doc_id"),
                 "lang_pred": pa.array([names[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)], pa.string()),
                 "score": pa.array(np.clip(score, 0, 1)),
                 "languages": pa.array([[names[i] for i in np.flatnonzero(row)] for row in held], pa.list_(pa.string())),
+                **({"certainty": pa.array(np.clip(sure, 0, 1))} if certainty else {}),
             }
         )
 
     columns = docs.selectExpr("cast(doc_id as long) as doc_id", "text")
-    return columns.mapInArrow(per_slice(judge), "doc_id long, lang_pred string, score double, languages array<string>")
+    return columns.mapInArrow(per_slice(judge), "doc_id long, lang_pred string, score double, languages array<string>" + ", certainty double" * certainty)

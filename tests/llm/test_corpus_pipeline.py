@@ -32,3 +32,21 @@ def test_rows_that_share_an_id_are_weighed_each(spark):
     # Of 480 words, the first source's target is 160 and the second's 320.
     assert sum(n for (_, text), n in found.items() if text.islower()) == 8
     assert sum(n for (_, text), n in found.items() if text.isupper()) == 16
+
+
+def test_mixed_languages_stay_and_noise_goes(spark):
+    rng = random.Random(4)
+    known = [(i, sentence(rng, lang, 40), lang, "a") for i in range(90) for lang in ("en", "de", "es")]
+    mixed = [(1000 + i, " ".join(sentence(rng, lang, 20) for lang in ("en", "de", "es")), None, "a") for i in range(20)]
+    # Made-up noise: random letters.
+    noise = [(2000 + i, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60)), None, "a") for i in range(20)]
+    found = kept(spark, corpus_pipeline.keep_known_languages, known + mixed + noise)
+    assert sum(n for (i, _), n in found.items() if i < 1000) == 270
+    assert sum(n for (i, _), n in found.items() if 1000 <= i < 2000) == 20
+    assert sum(n for (i, _), n in found.items() if i >= 2000) <= 4
+
+
+def test_documents_with_letters_stay_without_labels(spark):
+    texts = ["some words", "\u00e9", "7 + 8", "", None]
+    found = kept(spark, corpus_pipeline.keep_known_languages, [(i, text, None, "a") for i, text in enumerate(texts)])
+    assert set(found) == {(0, "some words"), (1, "\u00e9")}
