@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Notices and opening grants of common licences, by SPDX identifier and as their texts state them.
@@ -26,49 +28,92 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
 }
+# Steps into which a template's length is cut to place word pairs, so that one window fits templates of any length.
+STEPS = 1_000_000
 
 
-def word_pairs(text: Column) -> Column:
-    """The distinct pairs of neighbouring words of a text, without regard to case and punctuation."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " ")), " ")
-    return F.array_distinct(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b)))
+def plain_words(text: Column) -> Column:
+    """A text's words in lower case with single spaces between them, without punctuation."""
+    return F.trim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " "))
+
+
+def word_pairs(plain: Column) -> Column:
+    """All pairs of neighbouring words, in order."""
+    words = F.split(plain, " ")
+    return F.filter(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b)), F.isnotnull)
 
 
 def template_pairs(spark: SparkSession, templates: Mapping[str, list[str]]) -> DataFrame:
-    """One row per template and word pair: license, template, template_pairs (how many it has), pair."""
-    texts = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("template")) for name, all_of in templates.items() for text in all_of]
-    pairs = spark.range(1).select(F.inline(F.array(*texts))).withColumn("pairs", F.filter(word_pairs(F.col("template")), F.isnotnull))
+    """One row per template and distinct word pair: license, template (a number), template_pairs (how many it has), pair."""
+    texts = [(name, text) for name, all_of in templates.items() for text in all_of]
+    rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(i).alias("template"), F.lit(text).alias("text")) for i, (name, text) in enumerate(texts)])
+    pairs = spark.range(1).select(F.inline(rows)).withColumn("pairs", F.array_distinct(word_pairs(plain_words(F.col("text")))))
     return pairs.select("license", "template", F.size("pairs").alias("template_pairs"), F.explode("pairs").alias("pair"))
 
 
+def telling_pairs(known: DataFrame, least: float) -> str:
+    """A pattern that every text with a likeness of `least` to some template matches.
+
+    Such a text shares so many of a template's pairs that it cannot lack all of the few longest ones, which are
+    rare in other texts.
+    """
+    pairs, endings = defaultdict(list), defaultdict(set)
+    for row in known.collect():
+        pairs[row["template"]].append(row["pair"])
+    for own in pairs.values():
+        shared = math.ceil(len(own) * least / (2 - least) - 1e-9)
+        for pair in sorted(own, key=lambda pair: (-len(pair), pair))[: len(own) - shared + 1]:
+            endings[pair[0]].add(pair[1:])
+    return r"\b(?:" + "|".join(f"{first}(?:{'|'.join(sorted(rest))})" for first, rest in sorted(endings.items())) + r")\b"
+
+
+def likest_run(run: Column) -> Column:
+    """Of the runs of words from `place` to each shared pair in `run`, the likest to the template: dice, end and matched.
+
+    Pairs that the template has count once, and any others each time.
+    """
+    start = F.col("place")
+
+    def extend(best: Column, pair: Column) -> Column:
+        held, shared = best["held"] + 1, best["shared"] + F.when(pair["earlier"] >= start, 0).otherwise(1)
+        dice = 2 * shared / (F.col("template_pairs") + pair["place"] - start + 1 - held + shared)
+        longer = dice > best["dice"]
+        return F.struct(
+            held.alias("held"),
+            shared.alias("shared"),
+            F.greatest(dice, best["dice"]).alias("dice"),
+            F.when(longer, pair["place"]).otherwise(best["end"]).alias("end"),
+            F.when(longer, shared).otherwise(best["matched"]).alias("matched"),
+        )
+
+    nothing = F.struct(*[F.lit(0.0 if name == "dice" else 0).alias(name) for name in ("held", "shared", "dice", "end", "matched")])
+    return F.aggregate(run, nothing, extend)
+
+
 def license_notices(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
-    """Compare every line and every paragraph of whole texts with licence templates.
+    """Compare every run of words of whole texts with licence templates, wherever in a line or comment it stands.
 
-    The likeness is the Dice coefficient of the sets of word pairs.  Two sets whose sizes differ too much
-    cannot reach `least`, so lines outside those bounds are left out before their words are compared with a template.
+    The likeness is the Dice coefficient of the sets of word pairs.  The likest run begins and ends with a pair of the
+    template, and is not longer than `least` allows, so only such runs are compared.
 
     Takes `doc_id` and `text`; other columns are ignored.  Returns one row per input row: doc_id, license (the
     likest, of equals the first by name; null if none reaches `least`), dice and licenses (all that reach it).
     Null and empty texts have none; rows that share a doc_id share their findings.
     """
     known = template_pairs(docs.sparkSession, templates)
-    bounds = known.agg(F.min("template_pairs"), F.max("template_pairs")).first()
-    fewest, most = bounds[0] * least / (2 - least), bounds[1] * (2 - least) / least
-    text = F.regexp_replace("text", "\r\n?", "\n")
-    paragraphs = F.filter(F.split(text, "\n[ \t]*\n\\s*"), lambda part: part.contains("\n"))
-    units = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.posexplode_outer(F.concat(F.split(text, "\n"), paragraphs)).alias("unit", "line")
-    )
-    # A line of n characters has at most n / 2 word pairs; the others are counted.
-    paired = units.withColumn("pairs", F.when(F.length("line") >= 2 * fewest, F.filter(word_pairs(F.col("line")), F.isnotnull)))
-    sized = paired.withColumn("n_pairs", F.size("pairs"))
-    near = sized.filter(F.col("n_pairs").between(fewest, most)).select("doc_id", "row", "unit", "n_pairs", F.explode("pairs").alias("pair"))
-    together = F.col("template_pairs") + F.col("n_pairs")
-    within = 2 * F.least("template_pairs", "n_pairs") >= least * together
-    # The templates are a fixed list of a few hundred word pairs.
-    shared = near.join(F.broadcast(known), "pair").filter(within).groupBy("row", "doc_id", "unit", "license", "template")
-    likeness = shared.agg((2 * F.count("*") / F.first(together)).alias("dice")).filter(F.col("dice") >= least)
-    best = likeness.groupBy("doc_id", "license").agg(F.max("dice").alias("dice"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"), plain_words(F.col("text")).alias("plain"))
+    likely = texts.filter(F.col("plain").rlike(telling_pairs(known, least)))
+    placed = likely.select("doc_id", "row", F.posexplode(word_pairs(F.col("plain"))).alias("place", "pair"))
+    # The templates are a fixed list of a few thousand word pairs.
+    shared = placed.join(F.broadcast(known), "pair").repartition("row")
+    earlier = F.lag("place").over(Window.partitionBy("row", "template", "pair").orderBy("place"))
+    step = (F.col("place") * F.lit(STEPS).cast("long") / F.col("template_pairs")).cast("long")
+    ahead = Window.partitionBy("row", "template").orderBy("step").rangeBetween(0, math.ceil(STEPS * (2 - least) / least))
+    runs = shared.withColumns({"earlier": earlier, "step": step}).withColumn("run", F.collect_list(F.struct("place", "earlier")).over(ahead))
+    enough = runs.filter(F.size("run") * (2 - least) >= F.col("template_pairs") * least - 1e-6)
+    likeness = enough.select("doc_id", "row", "license", "place", likest_run(F.col("run")).alias("likest")).select("doc_id", "row", "license", "place", "likest.*")
+    matches = likeness.filter(F.col("dice") >= least)
+    best = matches.groupBy("doc_id", "license").agg(F.max("dice").alias("dice"))
     found = best.groupBy(F.col("doc_id").alias("found_id")).agg(
         F.min(F.struct((-F.col("dice")).alias("unlike"), "license")).alias("best"), F.sort_array(F.collect_set("license")).alias("licenses")
     )

@@ -174,3 +174,18 @@ def test_license_notices(spark, odd_documents, no_documents):
     assert found[6][1] == ["CC-BY-NC-4.0", "MIT"]
     rows, docs = odd_documents
     assert license_notices(docs).count() == len(rows) and license_notices(no_documents).count() == 0
+
+
+def test_license_notices_within_longer_lines_and_comments(spark):
+    mit = TEMPLATES["MIT"][1].split()
+    lines = [" ".join(mit[i : i + 9]) for i in range(0, len(mit), 9)]
+    texts = [
+        "This library is free to use. Released under the MIT License.",
+        "/*\n * Copyright someone\n *\n" + "".join(f" * {line}\n" for line in lines) + " *\n * More words follow here.\n */\nint main() {}",
+        "# A tool for words\n#\n" + "".join(f"# {line}\n" for line in lines) + "import this",
+        "many words " * 300 + " ".join(mit) + " and more" * 300,
+        "The license of the software is under the terms of the house, and permission is granted by the owner.",
+    ]
+    found = license_notices(documents(spark, [(i, text, "en", "a") for i, text in enumerate(texts)])).collect()
+    assert {row["doc_id"]: row["license"] for row in found} == {0: "MIT", 1: "MIT", 2: "MIT", 3: "MIT", 4: None}
+    assert all(row["dice"] == 1 for row in found if row["license"])
