@@ -9,24 +9,69 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Notices and opening grants of common licences, by SPDX identifier and as their texts state them.
+BSD_GRANT = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+BSD_CONDITIONS = (
+    f"{BSD_GRANT} 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution."
+)
+BSD_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+BSD_DISCLAIMER = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+MIT_GRANT = (
+    'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), '
+    "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+    "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"
+)
+ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+# Licences of the GNU family: identifier, name, version and what their headers call the work.
+GNU = [
+    ("GPL-1.0", "General", "1", "program"),
+    ("GPL-2.0", "General", "2", "program"),
+    ("GPL-3.0", "General", "3", "program"),
+    ("LGPL-2.0", "Library General", "2", "library"),
+    ("LGPL-2.1", "Lesser General", "2.1", "library"),
+    ("LGPL-3.0", "Lesser General", "3", "library"),
+    ("AGPL-3.0", "Affero General", "3", "program"),
+]
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+# Notices of common licences, by SPDX identifier and as their texts state them, with the clauses that tell relatives apart.
+# The opening grant of the BSD licences is the same, so that it alone names both.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'],
-    "MIT": [
-        "Released under the MIT License.",
-        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:',
-    ],
-    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
-    "BSD-3-Clause": ["Released under the BSD 3-Clause License.", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
+    "MIT": ["Released under the MIT License.", f"{MIT_GRANT}, subject to the following conditions:"],
+    "MIT-0": [f'{MIT_GRANT}. THE SOFTWARE IS PROVIDED "AS IS"'],
+    "ISC": [f"{ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies."],
+    "0BSD": [f'{ISC_GRANT}. THE SOFTWARE IS PROVIDED "AS IS"'],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License.", BSD_GRANT, f"{BSD_CONDITIONS} {BSD_DISCLAIMER}"],
+    "BSD-3-Clause": ["Released under the BSD 3-Clause License.", BSD_GRANT, f"{BSD_CONDITIONS} {BSD_NAMES} {BSD_DISCLAIMER}"],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
+    **{
+        license: [
+            f"This work is licensed under the GNU {name} Public License, version {version}.",
+            f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by "
+            f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+            f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} Public License version {version} "
+            "as published by the Free Software Foundation.",
+        ]
+        for license, name, version, work in GNU
+    },
+    **{
+        f"CC-{short}-{version}": [f"Licensed under CC {short} {version}.", f"This work is licensed under a Creative Commons {name} {version} {scope} License."]
+        for short, name in CREATIVE_COMMONS.items()
+        for version, scope in (("3.0", "Unported"), ("4.0", "International"))
+    },
 }
 # Steps into which a template's length is cut to place word pairs, so that one window fits templates of any length.
 STEPS = 1_000_000
@@ -90,14 +135,40 @@ def likest_run(run: Column) -> Column:
     return F.aggregate(run, nothing, extend)
 
 
+def likest_of_overlapping(matches: DataFrame) -> DataFrame:
+    """Leave out matches that overlap a likelier one: one that shares more word pairs, or as many at a higher likeness.
+
+    Matches that are equally likely all stay.
+    """
+    before = Window.partitionBy("row").orderBy("place", "end", "license", "dice")
+    reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    apart = matches.withColumn("begins", F.when(F.col("place") <= reached, 0).otherwise(1))
+    passages = apart.withColumn("passage", F.sum("begins").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+    match = F.struct((-F.col("matched")).alias("fewer"), (-F.col("dice")).alias("unlike"), "license", "place", "end")
+    ranked = passages.groupBy("row", "doc_id", "passage").agg(F.sort_array(F.collect_set(match)).alias("ranked"))
+
+    def add(chosen: Column, match: Column) -> Column:
+        likelier = F.exists(
+            chosen,
+            lambda other: (other["place"] <= match["end"])
+            & (match["place"] <= other["end"])
+            & ((other["fewer"] < match["fewer"]) | (other["unlike"] < match["unlike"])),
+        )
+        return F.when(likelier, chosen).otherwise(F.concat(chosen, F.array(match)))
+
+    chosen = ranked.select("doc_id", F.explode(F.aggregate("ranked", F.slice("ranked", 1, 0), add)).alias("match"))
+    return chosen.select("doc_id", "match.license", (-F.col("match.unlike")).alias("dice"))
+
+
 def license_notices(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """Compare every run of words of whole texts with licence templates, wherever in a line or comment it stands.
 
     The likeness is the Dice coefficient of the sets of word pairs.  The likest run begins and ends with a pair of the
-    template, and is not longer than `least` allows, so only such runs are compared.
+    template, and is not longer than `least` allows, so only such runs are compared.  Where runs overlap, only the
+    likeliest counts, so that a notice is not taken for a related licence as well.
 
     Takes `doc_id` and `text`; other columns are ignored.  Returns one row per input row: doc_id, license (the
-    likest, of equals the first by name; null if none reaches `least`), dice and licenses (all that reach it).
+    likest, of equals the first by name; null if none reaches `least`), dice and licenses (all found).
     Null and empty texts have none; rows that share a doc_id share their findings.
     """
     known = template_pairs(docs.sparkSession, templates)
@@ -112,7 +183,7 @@ def license_notices(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLA
     runs = shared.withColumns({"earlier": earlier, "step": step}).withColumn("run", F.collect_list(F.struct("place", "earlier")).over(ahead))
     enough = runs.filter(F.size("run") * (2 - least) >= F.col("template_pairs") * least - 1e-6)
     likeness = enough.select("doc_id", "row", "license", "place", likest_run(F.col("run")).alias("likest")).select("doc_id", "row", "license", "place", "likest.*")
-    matches = likeness.filter(F.col("dice") >= least)
+    matches = likest_of_overlapping(likeness.filter(F.col("dice") >= least))
     best = matches.groupBy("doc_id", "license").agg(F.max("dice").alias("dice"))
     found = best.groupBy(F.col("doc_id").alias("found_id")).agg(
         F.min(F.struct((-F.col("dice")).alias("unlike"), "license")).alias("best"), F.sort_array(F.collect_set("license")).alias("licenses")

@@ -189,3 +189,16 @@ def test_license_notices_within_longer_lines_and_comments(spark):
     found = license_notices(documents(spark, [(i, text, "en", "a") for i, text in enumerate(texts)])).collect()
     assert {row["doc_id"]: row["license"] for row in found} == {0: "MIT", 1: "MIT", 2: "MIT", 3: "MIT", 4: None}
     assert all(row["dice"] == 1 for row in found if row["license"])
+
+
+def test_related_licenses_are_told_apart(spark):
+    known = {(name, text) for name, all_of in TEMPLATES.items() for text in all_of}
+    rows = [(i, f"Some words before. {text} Some words after.", name, "a") for i, (name, text) in enumerate(sorted(known))]
+    found = {row["doc_id"]: row for row in license_notices(documents(spark, rows)).collect()}
+    for i, text, name, _ in rows:
+        shared = sorted(other for other, all_of in TEMPLATES.items() if text[19:-18] in all_of)
+        assert (found[i]["licenses"], found[i]["dice"]) == (shared, 1), name
+    kernel = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."
+    both = "Licensed under CC BY-NC-SA 4.0.\nThis work is licensed under the GNU Affero General Public License, version 3."
+    found = license_notices(documents(spark, [(0, kernel, "en", "a"), (1, both, "en", "a")])).orderBy("doc_id").collect()
+    assert [row["licenses"] for row in found] == [["GPL-2.0"], ["AGPL-3.0", "CC-BY-NC-SA-4.0"]]
