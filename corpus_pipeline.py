@@ -6,44 +6,38 @@ return the columns of `docs`.  Every row is judged on its own, also where rows s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.llm.binary_packing import pack_by_length
 from saldo.llm.exact_dedup import exact_duplicates
 from saldo.llm.jaccard_join import similar_documents
-from saldo.llm.language_crf import UNDETERMINED, detect_languages, train_language_model
+from saldo.llm.language_crf import in_known_languages, train_language_model
 from saldo.llm.source_mix import mix_sources
-from saldo.llm.storage import written
+from saldo.llm.storage import discard, written
 from saldo.llm.tokenizing import tokenizer_file
 from saldo.session import new_workdir
 
 # A text whose words' languages are less certain on average is taken for noise.  Prose in one or several known
 # languages lies above 0.9, and random letters mostly below 0.8.
 LEAST_CERTAINTY = 0.8
-# Column of the numbers that tell the rows of a stage apart.
-ROW = "stage_row"
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, written so that it stays the same."""
-    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+def _placed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a column for each row's place in the files that they are read from, and its name.
 
-
-def _by_row(numbered: DataFrame) -> DataFrame:
-    """Texts with their row numbers as doc_id, for operators that return only that."""
-    return numbered.select(F.col(ROW).alias("doc_id"), *[name for name in numbered.columns if name not in ("doc_id", ROW)])
-
-
-def _only(numbered: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose row number is in the column ROW of `chosen`."""
-    return numbered.join(chosen.select(ROW), ROW, "left_semi").drop(ROW)
-
-
-def _one_of_each(numbered: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
-    """One document of each `group` of row numbers: the one whose struct of doc_id and row number `best` picks."""
-    placed = groups.join(numbered.select(ROW, "doc_id"), ROW)
-    return _only(numbered, placed.groupBy("group").agg(best.alias("best")).select(f"best.{ROW}"))
+    The place is the same whenever the files are read, so rows can be told apart without a copy of their texts.
+    Documents that do not come from files are written first.
+    """
+    try:
+        file = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return _placed(written(docs, "documents"))
+    place = "place"
+    while place in docs.columns:
+        place += "_"
+    return docs.withColumn(place, F.struct(F.xxhash64(file["file_path"]).alias("file"), file["row_index"].alias("row"))), place
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,24 +48,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = train_language_model(docs)
     if not model.languages:
         return docs.filter(F.regexp_like("text", F.lit(r"\p{L}")))
-    numbered = _numbered(docs)
-    found = detect_languages(_by_row(numbered), model, certainty=True)
-    known = found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("certainty") >= LEAST_CERTAINTY))
-    return _only(numbered, known.withColumnRenamed("doc_id", ROW))
+    return in_known_languages(docs, model, LEAST_CERTAINTY)
 
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group with equal texts, that with the largest doc_id."""
-    numbered = _numbered(docs)
-    groups = exact_duplicates(_by_row(numbered)).select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group"))
-    return _one_of_each(numbered, groups, F.max(F.struct("doc_id", ROW)))
+    placed, place = _placed(docs)
+    named = placed.select(F.struct("doc_id", F.col(place).alias("place")).alias("doc_id"), "text")
+    kept = exact_duplicates(named).filter("kept").select(F.col("doc_id.place").alias(place))
+    return placed.join(kept, place, "left_semi").drop(place)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares most of its runs of words, that with the smallest doc_id."""
-    numbered = _numbered(docs)
-    groups = similar_documents(_by_row(numbered)).select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))
-    return _one_of_each(numbered, groups, F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", ROW)))
+    placed, place = _placed(docs)
+    nameless = F.isnull("doc_id").alias("nameless")
+    named = placed.select(F.struct(nameless, "doc_id", F.col(place).alias("place")).alias("doc_id"), "text")
+    kept = similar_documents(named).filter("doc_id = component_id").select(F.col("doc_id.place").alias(place))
+    return placed.join(kept, place, "left_semi").drop(place)
 
 
 def weigh_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -79,10 +73,10 @@ def weigh_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
     A document appears as often as the mixture takes its first word.
     """
-    numbered = _numbered(docs)
-    taken = mix_sources(numbered, row=ROW)[0].filter("passes > 0")
-    times = taken.select(ROW, F.explode(F.sequence(F.lit(1), F.col("passes").cast("int"))).alias("time"))
-    return numbered.join(times, ROW).select(*[numbered[name] for name in docs.columns])
+    placed, place = _placed(docs)
+    taken = mix_sources(placed, row=place)[0].filter("passes > 0")
+    times = taken.select(place, F.explode(F.sequence(F.lit(1), F.col("passes").cast("int"))).alias("time"))
+    return placed.join(times, place).select(*[placed[name] for name in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -100,10 +94,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each written before the next begins."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    """Apply all stages to the folder's documents, each written before the next begins.
+
+    What a stage has written goes once the next one's result stands.
+    """
+    docs, before = spark.read.parquet(f"{folder}/documents.parquet"), None
     for _, stage in STAGES:
         path = new_workdir(spark, "corpus-stage")
         stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if before:
+            discard(spark, before)
+        docs, before = spark.read.parquet(path), path
     return docs

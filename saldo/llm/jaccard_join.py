@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.llm.components import connected_components, local_components
-from saldo.llm.storage import key_filter, passes, slot_of, written
+from saldo.llm.storage import id_column, key_filter, passes, slot_of, written
 from saldo.llm.words import bounded_slices, per_slice, split_words
 
 # Hash buckets in which the corpus is counted to tell frequent shingles from rare ones.
@@ -186,12 +186,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     A document's set holds the distinct runs of `width` words, A to Z in lower case; fewer words are one run.  The
     join misses no link: hashes of 64 bits stand for shingles and for equal sets.
 
-    Takes `doc_id` and `text`; other columns are ignored.  Returns one row per input row: doc_id, n_shingles (size
-    of its set) and component_id (the smallest doc_id that links lead to, its own included).  Null texts and texts
+    Takes `doc_id`, of any type with an order, and `text`; other columns are ignored.  Returns one row per input row:
+    doc_id, n_shingles (size of its set) and component_id (the smallest doc_id that links lead to, its own included).  Null texts and texts
     without words have no shingles and no links.  Repeated rows are linked as equal texts are; null doc_ids are
     passed over when a component gets its id, which is null if it has no other.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(id_column(docs), F.coalesce("text", F.lit("")).alias("text"))
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(LOAD_BUCKETS, dtype=np.int64)
@@ -229,7 +229,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
             }
         )
 
-    described = texts.mapInArrow(per_slice(describe), "doc_id long, n_shingles long, node long, firsts array<long>, sketch binary")
+    described = texts.mapInArrow(per_slice(describe), f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_shingles long, node long, firsts array<long>, sketch binary")
     rows = written(described, "shingle-sets")
 
     # Most shared shingles belong to two documents, whose pair is then known without another look at the corpus.

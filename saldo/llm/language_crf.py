@@ -234,39 +234,56 @@ def label_words(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.n
     return marginals(factors, offsets, model.transitions), spelled[codes], offsets
 
 
-def detect_languages(docs: DataFrame, model: LanguageModel, certainty: bool = False) -> DataFrame:
+def text_languages(texts: pa.Array, model: LanguageModel) -> dict[str, pa.Array]:
+    """Per text: its language, that language's share of words, all its languages, and how certain its words' are."""
+    names = model.languages
+    chances, spelled, offsets = label_words(texts, model)
+    shares = sums_per_text(chances * spelled[:, None], offsets)
+    held = np.zeros(chances.shape)
+    if names:
+        held[np.arange(len(chances)), chances.argmax(axis=1)] = spelled
+    held = sums_per_text(held, offsets) > 0.5
+    totals = sums_per_text(spelled.astype(np.int64), offsets)
+    known = (totals > 0) & bool(names)
+    best = shares.argmax(axis=1) if names else np.zeros(len(totals), np.int64)
+    score = np.where(known, shares.max(axis=1, initial=0) / np.maximum(totals, 1), 0.0)
+    sure = sums_per_text(chances.max(axis=1, initial=0) * spelled, offsets) / np.maximum(totals, 1)
+    return {
+        "lang_pred": pa.array([names[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)], pa.string()),
+        "score": pa.array(np.clip(score, 0, 1)),
+        "languages": pa.array([[names[i] for i in np.flatnonzero(row)] for row in held], pa.list_(pa.string())),
+        "certainty": pa.array(np.clip(sure, 0, 1)),
+    }
+
+
+def detect_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Predict the language of every whole text from its words' languages.
 
     Takes `doc_id` and `text`; other columns are ignored.  Returns one row per input row: doc_id, lang_pred (the
-    language with the largest share of words), score (that share) and languages (all that hold a word, in
-    order of name).  A null text, or one without letters, is `und` with score 0, as is any text if the model
-    knows no language.  Repeated rows are judged each.  With `certainty` there is a column of that name: the mean of
-    each word's highest probability, which is high for mixed languages too, and 0 for `und`.
+    language with the largest share of words), score (that share), languages (all that hold a word, in order of
+    name) and certainty (the mean of each word's highest probability, which is high for mixed languages too).
+    A null text, or one without letters, is `und` with score and certainty 0, as is any text if the model
+    knows no language.  Repeated rows are judged each.
     """
     shared: Broadcast = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
-        names = shared.value.languages
-        chances, spelled, offsets = label_words(batch.column("text"), shared.value)
-        shares = sums_per_text(chances * spelled[:, None], offsets)
-        held = np.zeros(chances.shape)
-        if names:
-            held[np.arange(len(chances)), chances.argmax(axis=1)] = spelled
-        held = sums_per_text(held, offsets) > 0.5
-        totals = sums_per_text(spelled.astype(np.int64), offsets)
-        known = (totals > 0) & bool(names)
-        best = shares.argmax(axis=1) if names else np.zeros(len(totals), np.int64)
-        score = np.where(known, shares.max(axis=1, initial=0) / np.maximum(totals, 1), 0.0)
-        sure = sums_per_text(chances.max(axis=1, initial=0) * spelled, offsets) / np.maximum(totals, 1) if certainty else None
-        return pa.RecordBatch.from_pydict(
-            {
-                "doc_id": batch.column("doc_id"),
-                "lang_pred": pa.array([names[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)], pa.string()),
-                "score": pa.array(np.clip(score, 0, 1)),
-                "languages": pa.array([[names[i] for i in np.flatnonzero(row)] for row in held], pa.list_(pa.string())),
-                **({"certainty": pa.array(np.clip(sure, 0, 1))} if certainty else {}),
-            }
-        )
+        return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **text_languages(batch.column("text"), shared.value)})
 
     columns = docs.selectExpr("cast(doc_id as long) as doc_id", "text")
-    return columns.mapInArrow(per_slice(judge), "doc_id long, lang_pred string, score double, languages array<string>" + ", certainty double" * certainty)
+    return columns.mapInArrow(per_slice(judge), "doc_id long, lang_pred string, score double, languages array<string>, certainty double")
+
+
+def in_known_languages(docs: DataFrame, model: LanguageModel, least: float) -> DataFrame:
+    """The rows of `docs`, all columns, whose words' languages have a certainty of `least` or more.
+
+    Rows are judged and passed on in one go.  Null texts and texts without letters are dropped.
+    """
+    shared: Broadcast = docs.sparkSession.sparkContext.broadcast(model)
+
+    def sift(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = text_languages(batch.column("text"), shared.value)
+        known = pc.and_(pc.not_equal(found["lang_pred"], UNDETERMINED), pc.greater_equal(found["certainty"], least))
+        return batch.filter(known)
+
+    return docs.mapInArrow(per_slice(sift), docs.schema)

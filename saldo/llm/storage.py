@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from saldo.session import new_workdir
 
@@ -21,6 +22,18 @@ def written(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the same run made with `new_workdir`, once nothing reads it any more."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def id_column(docs: DataFrame) -> Column:
+    """The `doc_id` of documents: whole numbers as long, anything else as it is."""
+    whole = isinstance(docs.schema["doc_id"].dataType, T.IntegralType)
+    return (F.col("doc_id").cast("long") if whole else F.col("doc_id")).alias("doc_id")
+
+
 def key_filter(keys: DataFrame) -> Broadcast:
     """Mark the long values of the single column of `keys` in a bitmap of fixed size and share it."""
     slot = F.pmod(F.xxhash64(keys.columns[0]), F.lit(FILTER_BITS)) + 1

@@ -8,6 +8,7 @@ from collections import Counter
 import corpus_pipeline
 import pytest
 from corpus_rows import documents, sentence
+from pyspark.sql import functions as F
 
 
 def kept(spark, stage, rows: list[tuple]) -> Counter:
@@ -50,3 +51,22 @@ def test_documents_with_letters_stay_without_labels(spark):
     texts = ["some words", "\u00e9", "7 + 8", "", None]
     found = kept(spark, corpus_pipeline.keep_known_languages, [(i, text, None, "a") for i, text in enumerate(texts)])
     assert set(found) == {(0, "some words"), (1, "\u00e9")}
+
+
+def test_null_doc_ids_of_different_texts_all_stay(spark):
+    rows = [(None, "one text here", "en", "a"), (None, "another text there", "en", "a"), (None, None, "en", "a")]
+    assert sum(kept(spark, corpus_pipeline.drop_equal_texts, rows).values()) == 3
+
+
+@pytest.mark.parametrize("name", ["odd", "none"])
+def test_all_stages_run_on_odd_rows_and_on_none(spark, odd_documents, no_documents, tmp_path, name):
+    docs = odd_documents[1] if name == "odd" else no_documents
+    docs = docs.withColumns({"stage_row": F.lit("x"), "place": F.lit("y")})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        assert found.filter("stage_row is distinct from 'x' or place is distinct from 'y'").isEmpty()
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert pieces.isEmpty() == (name == "none")
