@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.llm.binary_packing import pack_by_length
-from saldo.llm.exact_dedup import exact_duplicates
+from saldo.llm.exact_dedup import LOWER, UPPER, exact_duplicates
+from saldo.llm.hash_manifest import folded, hash_manifest, row_digest, siblings
 from saldo.llm.jaccard_join import similar_documents
 from saldo.llm.language_crf import detect_languages, train_language_model
 from saldo.llm.license_scan import license_notices
+from saldo.llm.private_data import KINDS, personal_data
+from saldo.llm.shared_search import search_documents
 from saldo.llm.source_mix import mix_sources
 from saldo.llm.token_codes import read_token_files, write_token_files
 from saldo.llm.token_counts import token_counts
@@ -85,3 +88,35 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices found in every document."""
     return license_notices(_table(spark, folder, "documents"))
+
+
+def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that rank highest for each benchmark item."""
+    return search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def proved_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A proof of membership for every document, tried on rows of which a third had their texts lower-cased."""
+    docs = _table(spark, folder, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.lit(False))
+    text = F.when(tampered, F.translate("text", UPPER, LOWER)).otherwise(F.col("text"))
+    found = hash_manifest(docs, columns, also={"claimed": row_digest([*map(F.col, columns[:-1]), text])})
+    root = found.withColumn("folded_root", folded(F.col("path"), F.col("claimed")))
+    return root.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("path")), 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def documents_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what the patterns find, and all spans as text."""
+    strict = F.filter("spans", lambda span: span["strict"])
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def counted(kind: str) -> F.Column:
+        return F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = personal_data(_table(spark, folder, "documents"))
+    return found.select("doc_id", *map(counted, KINDS), F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
