@@ -65,11 +65,16 @@ SEED_ROW, TURNOVER_ROW, VERSION_ROW = 0, 1, 2
 
 def roll_forward(seed: DataFrame, amounts: DataFrame, accounts: DataFrame, rates: DataFrame,
                  first: dt.date, last: dt.date) -> DataFrame:
-    """Balance mart rows for every day of [first, last].
+    """Balance mart rows for every day of [first, last], as :func:`rolled_balances` has them, with their roubles."""
+    return in_roubles(rolled_balances(seed, amounts, accounts, first, last), rates, first, last)
+
+
+def rolled_balances(seed: DataFrame, amounts: DataFrame, accounts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Balance and currency of every account and day of [first, last].
 
     ``seed`` holds the balance rows of ``first - 1`` (one per account),
     ``amounts`` the turnover in account currency per (on_date, account_rk),
-    ``accounts`` and ``rates`` the merged version tables.
+    ``accounts`` the merged account versions.
     """
     no_money, no_text, no_key = F.lit(None).cast(MONEY), F.lit(None).cast("string"), F.lit(None).cast("bigint")
     seeds = seed.select(
@@ -125,14 +130,16 @@ def roll_forward(seed: DataFrame, amounts: DataFrame, accounts: DataFrame, rates
                .when(F.col("_b").isNull(), F.coalesce(F.col("_seed"), F.lit(0)) + F.col("_s"))
                .otherwise(F.col("_s") - F.col("_b"))).cast(MONEY)
 
-    priced = rolled.withColumn("balance_out", balance).join(
-        interval_rates(rates, first, last), ["currency_rk", "on_date"], "left")
-    rate = F.when(
+    return rolled.select("on_date", "account_rk", "currency_rk", balance.alias("balance_out"))
+
+
+def in_roubles(balances: DataFrame, rates: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Balance mart rows: balances times the rate whose interval contains their day, of which two fail the job."""
+    priced = balances.join(interval_rates(rates, first, last), ["currency_rk", "on_date"], "left")
+    # Around the conversion, so that it is seen whatever the balance is.
+    roubles = F.when(
         F.col("intervals") > 1,
         F.raise_error(F.concat(F.lit("currency "), F.col("currency_rk").cast("string"),
-                               F.lit(" has overlapping rates on "), F.col("on_date").cast("string"))),
-    ).otherwise(F.col("rate"))
-    return priced.select(
-        "on_date", "account_rk", "balance_out",
-        convert(F.col("balance_out"), rate).alias("balance_out_rub"),
-    )
+                               F.lit(" has overlapping rates on "), F.col("on_date").cast("string"))).cast(MONEY),
+    ).otherwise(convert(F.col("balance_out"), F.col("rate")))
+    return priced.select("on_date", "account_rk", "balance_out", roubles.alias("balance_out_rub"))

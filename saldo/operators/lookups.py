@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from saldo.functions.ledger import is_rouble, ledger_prefix_int
 from saldo.functions.money import convert
 from saldo.operators.temporal import day, exact_rates, explode_days, pick_version
-from saldo.schemas import CHART, MONEY
+from saldo.schemas import CHART, LEDGER_GROUP_LEN, LEDGER_PREFIX_LEN, MONEY
 
 
 def chart_version_as_of(chart: DataFrame, as_of: dt.date) -> DataFrame:
@@ -29,6 +29,31 @@ def ledger_account_mapping(accounts: DataFrame, chart: DataFrame, as_of: dt.date
         "account_rk", "account_number", "ledger_account", "chapter", "chart_characteristic", "char_type")
 
 
+def most_specific_group(accounts: DataFrame, chart: DataFrame, as_of: dt.date) -> DataFrame:
+    """Each account's chosen version with the longest chart number that its own number begins with.
+
+    The chart has second-order accounts of five digits within first-order groups of three.  An account whose five
+    digits it lacks falls back to its group; the columns are null where that is missing too.  Every length is one join
+    on equal prefixes.
+    """
+    versions = pick_version(accounts, "account_rk", "data_actual_date", day(as_of)).select("account_rk", "account_number")
+    chosen = chart_version_as_of(chart, as_of)
+    names = (("ledger_account", "ledger_account_name"), ("ledger1_account", "ledger1_account_name"))
+    entries = [
+        chosen.where(F.col(number).isNotNull()).groupBy(F.col(number).cast("string").alias("prefix")).agg(
+            F.min(F.struct("ledger_account", "chapter", F.col(name).alias("name"))).alias("entry"))
+        for number, name in names
+    ]
+    known = entries[0].unionByName(entries[1])
+    # One prefix per length that the chart has; a number shorter than that has none.
+    lengths = F.array(*[F.struct(F.lit(size).alias("length"), F.substring("account_number", 1, size).alias("prefix")) for size in (LEDGER_PREFIX_LEN, LEDGER_GROUP_LEN)])
+    tried = versions.select("account_rk", F.inline(lengths)).where(F.length("prefix") == F.col("length"))
+    longest = tried.join(known, "prefix").groupBy("account_rk").agg(F.max_by(F.struct("prefix", "entry"), "length").alias("best"))
+    return versions.join(longest, "account_rk", "left").select(
+        "account_rk", "account_number", F.col("best.prefix").cast("int").alias("chart_number"),
+        F.col("best.entry.name").alias("chart_name"), F.col("best.entry.chapter").alias("chapter"))
+
+
 def snapshot_in_roubles(snapshots: DataFrame, rates: DataFrame) -> DataFrame:
     """Every snapshot converted at the rate starting on its own date."""
     priced = snapshots.join(exact_rates(rates), ["currency_rk", "on_date"], "left")

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.money import convert
 from saldo.operators.temporal import day, exact_rates, interval_rates
-from saldo.schemas import MONEY, RATE
+from saldo.schemas import MONEY
 
 
 def posting_legs(postings: DataFrame) -> DataFrame:
@@ -64,22 +64,25 @@ def account_turnover(postings: DataFrame, snapshots: DataFrame, rates: DataFrame
     Amounts convert at the rate starting that day or, with ``interval``, at the one
     whose interval contains it, of which two fail the job; this needs both bounds.
     """
-    totals = leg_totals(in_range(postings, first, last))
+    return priced_turnover(leg_totals(in_range(postings, first, last)), snapshots, rates, first, last, interval)
+
+
+def priced_turnover(totals: DataFrame, snapshots: DataFrame, rates: DataFrame, first: dt.date | None = None,
+                    last: dt.date | None = None, interval: bool = False) -> DataFrame:
+    """The turnover mart rows for totals per day and account, as :func:`account_turnover` has them."""
     counted = totals.join(turnover_currency(snapshots), "account_rk")
-    daily = exact_rates(rates)
-    if interval:
-        several = F.raise_error(F.lit("two rate intervals of a currency contain one day")).cast(RATE)
-        days = interval_rates(rates, first, last)
-        daily = days.withColumn("rate", F.when(F.col("intervals") > 1, several).otherwise(F.col("rate")))
+    daily = interval_rates(rates, first, last) if interval else exact_rates(rates)
     priced = counted.join(daily, ["currency_rk", "on_date"], "left")
-    return priced.select(
-        "on_date",
-        "account_rk",
-        "credit_amount",
-        convert(F.col("credit_amount"), F.col("rate")).alias("credit_amount_rub"),
-        "debet_amount",
-        convert(F.col("debet_amount"), F.col("rate")).alias("debet_amount_rub"),
-    )
+
+    def roubles(amount: str) -> Column:
+        value = convert(F.col(amount), F.col("rate"))
+        if interval:
+            # Around the conversion, so that it is seen for missing amounts too.
+            several = F.raise_error(F.lit("two rate intervals of a currency contain one day")).cast(MONEY)
+            value = F.when(F.col("intervals") > 1, several).otherwise(value)
+        return value.alias(f"{amount}_rub")
+
+    return priced.select("on_date", "account_rk", "credit_amount", roubles("credit_amount"), "debet_amount", roubles("debet_amount"))
 
 
 def turnover_amounts(postings: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saldo.operators.extract_checks import parsed_dates, quality_findings
 from saldo.operators.loading import key_changes, lines_read, merged_load, parse_extract
@@ -12,7 +13,7 @@ from saldo.schemas import ACCOUNTS, BALANCES, CHART, CURRENCIES, DETAIL_TABLES,
 from saldo.session import new_workdir
 from saldo.sources.detail import Ledger, read_in_order
 from saldo.sources.extracts import csv_cells, legacy_lines
-from saldo.sources.warehouse import Warehouse
+from saldo.sources.warehouse import SLICE, Warehouse
 
 
 def detail_path(spec: TableSpec) -> str:
@@ -44,12 +45,27 @@ class Loader:
     def load(self, spec: TableSpec, lines: DataFrame) -> int:
         """Validate and load the extract's lines; returns the data lines read."""
         with audited(self.warehouse, spec.audit_name, SCRIPT_METHOD, [None], f"load {spec.extract}") as step:
-            parsed = parse_extract(lines, spec)
-            merged = merged_load(self.stored(spec), parsed, spec)
-            self.warehouse.replace(detail_path(spec), merged)
+            self._store(spec, parse_extract(lines, spec))
             step.counts = [(None, lines_read(lines, spec))]
         return step.counts[0][1]
 
+    def _store(self, spec: TableSpec, parsed: DataFrame) -> None:
+        """Merge parsed lines into the table, rewriting only the slices that their keys fall in."""
+        table = detail_path(spec)
+        if not spec.key:
+            self.warehouse.replace(table, merged_load(self.stored(spec), parsed, spec))
+            return
+        number = F.pmod(F.xxhash64(*spec.key), F.lit(spec.slices)).cast("int")
+        path = self.warehouse.path(table)
+        if not self.warehouse.exists(path):
+            merged = merged_load(self.stored(spec), parsed, spec)
+            self.warehouse.replace(table, merged.withColumn(SLICE, number), [SLICE])
+            return
+        touched = [row[0] for row in parsed.select(number).distinct().collect()]
+        stored = read_in_order(self.spark, path, spec.columns, spec.schema, F.col(SLICE).isin(touched))
+        merged = merged_load(stored, parsed, spec)
+        self.warehouse.replace_slices(table, merged.withColumn(SLICE, number), [SLICE], [(n,) for n in touched])
+
     def loaded(self) -> Ledger:
         """The ledger with every table that the warehouse holds in place of the stored one."""
         ledger = self.ledger

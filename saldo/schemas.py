@@ -23,6 +23,8 @@ ROUBLE_CODES = ("643", "810")
 
 # Length of the second-order ledger account prefix of an account number.
 LEDGER_PREFIX_LEN = 5
+# Length of the first-order group within it.
+LEDGER_GROUP_LEN = 3
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,8 @@ class TableSpec:
     ``updated`` columns take the value of its last row.  ``extract`` is the
     file-name prefix of the table's deliveries, ``date_format`` the pattern of
     its strict date fields, ``lenient_dates`` the date fields that turn into
-    null instead of failing a load.
+    null instead of failing a load.  A table with a key is stored in ``slices``
+    slices by the key's hash, a number that must not change while it exists.
     """
 
     name: str
@@ -48,6 +51,7 @@ class TableSpec:
     date_format: str = "yyyy-M-d"
     lenient_dates: tuple[str, ...] = ()
     cut_to: dict[str, int] = field(default_factory=dict)
+    slices: int = 1
 
     @property
     def columns(self) -> list[str]:
@@ -91,6 +95,7 @@ BALANCES = TableSpec(
     updated=("balance_out",),
     required=("on_date", "account_rk"),
     date_format="d.M.yyyy",
+    slices=32,
 )
 
 ACCOUNTS = TableSpec(
@@ -114,6 +119,7 @@ ACCOUNTS = TableSpec(
         "char_type", "currency_rk", "currency_code",
     ),
     max_length={"account_number": 20, "char_type": 1, "currency_code": 3},
+    slices=32,
 )
 
 CURRENCIES = TableSpec(

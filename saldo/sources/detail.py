@@ -26,12 +26,14 @@ def table_order() -> Column:
     return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
 
 
-def read_in_order(spark: SparkSession, path: str, columns: list[str], schema: StructType | None = None) -> DataFrame:
+def read_in_order(spark: SparkSession, path: str, columns: list[str], schema: StructType | None = None,
+                  where: Column | None = None) -> DataFrame:
     """The Parquet table at ``path`` with its columns and an ``_ord`` position.
 
-    A table that may hold no rows, and so no files, needs its ``schema``.
+    A table that may hold no rows, and so no files, needs its ``schema``.  ``where`` may name partition columns too.
     """
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path).select(*columns, table_order().alias(ORDER_COL))
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    return (rows if where is None else rows.where(where)).select(*columns, table_order().alias(ORDER_COL))
 
 
 def merge_by_rule(rows: DataFrame, spec: TableSpec, order_col: str = ORDER_COL) -> DataFrame:

@@ -5,30 +5,31 @@ day or a period is one folder: reads of a date prune to it.  Other tables have
 one constant slice.  Spark's dynamic partition overwrite writes a job's rows
 once and swaps their slices in only when the job commits, so a job that fails
 leaves the table as it was, and a table can be rewritten from its own rows.
-Rows carry the id of their write, which tells the slices a write left out;
-those that it was to replace are then overwritten with an empty frame.  One
-writer per table is assumed.
+The write itself observes how many rows each slice gets, so nothing is read
+back; slices that it was to replace and left out are then overwritten with an
+empty frame.  One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
-import uuid
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saldo import schemas
 
 
-# Columns that only the stored files have: the write that a row comes from, and the slice of
-# tables without date columns.
-WRITE_ID = "_write_id"
+# Column that only the stored files have: the slice of tables without date columns.
 SLICE = "_slice"
 WHOLE = "all"
+# Slices that one write may have and still be counted exactly: 27 years of days.
+MOST_SLICES = 10_000
 
 
 def _fmt(value: object) -> str:
@@ -74,47 +75,56 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     # -- writes ----------------------------------------------------------
-    def _write(self, table: str, df: DataFrame, partition_by: Sequence[str]) -> tuple[dict[tuple, int], list[tuple]]:
+    def _write(self, table: str, df: DataFrame, partition_by: Sequence[str]) -> dict[str, int | None]:
         """Write ``df`` over the slices that it has rows for.
 
-        Returns the rows written per slice, and the slices that other writes left.
+        Returns the rows written per value of the first partition column, which tells slices apart; the numbers are
+        null where that column is text.
         """
-        write_id, target = uuid.uuid4().hex, self.path(table)
-        marked = df.withColumn(WRITE_ID, F.lit(write_id))
-        (marked.hint("rebalance", *partition_by).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(target))
-        schema = T.StructType([*marked.schema.fields])
-        own = F.count(F.when(F.col(WRITE_ID) == write_id, 1)).alias("n")
-        found = self.spark.read.schema(schema).parquet(target).groupBy(*partition_by).agg(own).collect()
-        counts = {tuple(_fmt(r[c]) for c in partition_by): r["n"] for r in found}
-        return {k: n for k, n in counts.items() if n}, [k for k, n in counts.items() if not n]
-
-    def _clear(self, table: str, schema: T.StructType, partition_by: Sequence[str], slices: Iterable[tuple]) -> None:
-        """Leave the given slices without rows."""
+        first, seen = F.col(partition_by[0]), Observation()
+        if isinstance(df.schema[partition_by[0]].dataType, T.StringType):
+            slices = F.transform(F.collect_set(first), lambda name: F.struct(name.alias("x")))
+        else:
+            # With a bin for every distinct value, the histogram holds exact counts.
+            slices = F.histogram_numeric(first, F.lit(MOST_SLICES))
+        (df.hint("rebalance", *partition_by).observe(seen, F.to_json(slices).alias("slices")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(self.path(table)))
+        found = json.loads(seen.get.get("slices") or "[]")
+        return {str(item["x"]): int(item["y"]) if "y" in item else None for item in found}
+
+    def _stored_slices(self, table: str, partition_by: Sequence[str]) -> list[str]:
+        """Folders of the table's slices, relative to the table."""
+        pattern = "/".join([self.path(table), *[f"{name}=*" for name in partition_by]])
+        found = self._fs.globStatus(self._Path(pattern)) or []
+        return ["/".join(status.getPath().toString().split("/")[-len(partition_by):]) for status in found]
+
+    def _clear(self, table: str, schema: T.StructType, partition_by: Sequence[str], slices: Iterable[str]) -> None:
+        """Leave the slices in the given folders without rows."""
         empty = self.spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name not in partition_by]))
-        for key in slices:
-            rel = "/".join(f"{c}={_fmt(v)}" for c, v in zip(partition_by, key))
-            if self.exists(f"{self.path(table)}/{rel}"):
-                empty.write.mode("overwrite").parquet(f"{self.path(table)}/{rel}")
+        for folder in slices:
+            if self.exists(f"{self.path(table)}/{folder}"):
+                empty.write.mode("overwrite").parquet(f"{self.path(table)}/{folder}")
 
-    def replace(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> dict[tuple, int]:
+    def replace(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> dict[str, int | None]:
         """Replace the whole table by ``df``; on failure the old table stays.
 
-        For a partitioned table, returns the number of rows written per slice.
+        Returns what :meth:`count_for` needs to tell the number of rows of a slice.
         """
         if not partition_by:
             df, partition_by = df.withColumn(SLICE, F.lit(WHOLE)), [SLICE]
-        counts, old = self._write(table, df, partition_by)
-        self._clear(table, df.schema, partition_by, old)
+        counts = self._write(table, df, partition_by)
+        left = [folder for folder in self._stored_slices(table, partition_by)
+                if unquote(folder.split("/")[0].split("=", 1)[1]) not in counts]
+        self._clear(table, df.schema, partition_by, left)
         return counts
 
     def replace_part(self, table: str, df: DataFrame, part: str) -> None:
         """Write ``df`` as the named part of a table without partitions, next to its other parts."""
         self.replace_slices(table, df.withColumn(SLICE, F.lit(part)), [SLICE], [(part,)])
 
-    def count_for(self, counts: dict[tuple, int], key: tuple) -> int:
-        """The count of slice ``key`` in a result of :meth:`replace` or :meth:`replace_slices`."""
-        return counts.get(tuple(_fmt(v) for v in key), 0)
+    def count_for(self, counts: dict[str, int | None], key: tuple) -> int | None:
+        """The count of slice ``key`` in a result of :meth:`replace`."""
+        return counts.get(_fmt(key[0]), 0)
 
     def replace_slices(
         self,
@@ -122,15 +132,17 @@ class Warehouse:
         df: DataFrame,
         partition_by: Sequence[str],
         slices: Iterable[tuple],
-    ) -> dict[tuple, int]:
+    ) -> dict[tuple, int | None]:
         """Replace the given partition slices of the table by ``df``'s rows.
 
-        Every slice listed is emptied, even when ``df`` has no rows for it.
+        Every slice listed is emptied, even when ``df`` has no rows for it.  Other slices are not looked at.
         Returns the number of rows written per slice (0 for an empty one).
         """
         slices = [tuple(s) for s in slices]
-        counts, _ = self._write(table, df, partition_by)
-        self._clear(table, df.schema, partition_by, [key for key in slices if not self.count_for(counts, key)])
+        counts = self._write(table, df, partition_by)
+        left = [key for key in slices if _fmt(key[0]) not in counts]
+        self._clear(table, df.schema, partition_by,
+                    ["/".join(f"{c}={_fmt(v)}" for c, v in zip(partition_by, key)) for key in left])
         return {key: self.count_for(counts, key) for key in slices}
 
     # -- audit log ---------------------------------------------------------

@@ -77,4 +77,5 @@ def test_balance_plan_does_not_grow_with_the_range(run):
 def test_balances_shuffle_the_account_days_once(run):
     text = plan_text(run.balances(run.opening(), CAL.month_first, dt.date(2018, 1, 31)))
     window_input = text.split("Window")[-1]
-    assert window_input.count("Exchange hashpartitioning(account_rk") >= 1
+    by_account = re.findall(r"Exchange hashpartitioning\(account_rk#\d+L, \d+\), ENSURE_REQUIREMENTS", window_input)
+    assert len(by_account) == 1
