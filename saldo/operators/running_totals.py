@@ -11,36 +11,39 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from saldo.operators.temporal import day
-from saldo.schemas import MONEY, WIDE_MONEY
+from saldo.schemas import MONEY
 
+# Wide enough for sums over all time, and narrow enough for differences to keep eight decimals.
+TOTAL = T.DecimalType(33, 8)
 AMOUNTS = ("debet_amount", "debet_amount_rub", "credit_amount", "credit_amount_rub")
 
 
-def running_totals(turnover: DataFrame) -> DataFrame:
-    """Running totals from turnover mart rows: month, account_rk, on_date, and a sum and a count per amount.
+def running_totals(turnover: DataFrame, last: dt.date) -> DataFrame:
+    """Running totals up to the month of ``last`` from turnover mart rows: month, account_rk, on_date, and a sum and a count per amount.
 
     What an account brings into a month is dated the day before it.  The counts tell sums of no value from sums of zero.
     """
-    sums = [F.sum(name).cast(WIDE_MONEY).alias(name) for name in AMOUNTS] + [F.count(name).alias(f"{name}_count") for name in AMOUNTS]
+    sums = [F.sum(name).cast(TOTAL).alias(name) for name in AMOUNTS] + [F.count(name).alias(f"{name}_count") for name in AMOUNTS]
     columns = [*AMOUNTS, *[f"{name}_count" for name in AMOUNTS]]
     month = F.trunc("on_date", "month")
-    ends = turnover.agg(F.max(month)).select(F.col("max(trunc(on_date, month))").alias("final"))
+    turnover = turnover.where(month <= day(last))
     monthly = turnover.groupBy("account_rk", month.alias("month")).agg(*sums)
     account = Window.partitionBy("account_rk").orderBy("month")
     until = account.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    closed = monthly.select("account_rk", "month", *[F.sum(name).over(until).alias(name) for name in columns], F.lead("month").over(account).alias("following"))
+    closed = monthly.select("account_rk", "month", *[F.sum(name).over(until).cast(TOTAL if name in AMOUNTS else "long").alias(name) for name in columns], F.lead("month").over(account).alias("following"))
     # An account's total stands for every month until its next turnover.
-    from_month, to_month = F.add_months("month", 1), F.coalesce("following", "final")
-    carried = closed.crossJoin(F.broadcast(ends)).where(from_month <= to_month).select(
+    from_month, to_month = F.add_months("month", 1), F.coalesce("following", day(last.replace(day=1)))
+    carried = closed.where(from_month <= to_month).select(
         F.explode(F.sequence(from_month, to_month, F.expr("interval 1 month"))).alias("month"), "account_rk", *columns)
     brought = carried.select("month", "account_rk", F.date_sub("month", 1).alias("on_date"), *columns)
-    own = turnover.select(month.alias("month"), "account_rk", "on_date", *[F.col(name).cast(WIDE_MONEY).alias(name) for name in AMOUNTS],
+    own = turnover.select(month.alias("month"), "account_rk", "on_date", *[F.col(name).cast(TOTAL).alias(name) for name in AMOUNTS],
                           *[F.col(name).isNotNull().cast("long").alias(f"{name}_count") for name in AMOUNTS])
     inside = Window.partitionBy("month", "account_rk").orderBy("on_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return brought.unionByName(own).select("month", "account_rk", "on_date", *[
-        F.sum(name).over(inside).cast(WIDE_MONEY if name in AMOUNTS else "long").alias(name) for name in columns])
+        F.sum(name).over(inside).cast(TOTAL if name in AMOUNTS else "long").alias(name) for name in columns])
 
 
 def totals_until(totals: DataFrame, last: dt.date) -> DataFrame:
@@ -59,7 +62,7 @@ def period_turnover(totals: DataFrame, first: dt.date, last: dt.date) -> DataFra
     both = totals_until(totals, last).join(before, "account_rk", "left")
 
     def within(name: str) -> F.Column:
-        return F.col(f"until.{name}") - F.coalesce(F.col(f"before.{name}"), F.lit(0))
+        return F.col(f"until.{name}") - F.coalesce(F.col(f"before.{name}"), F.lit(0).cast(totals.schema[name].dataType))
 
     valued = [within(f"{name}_count") > 0 for name in AMOUNTS]
     found = both.where(valued[0] | valued[2])

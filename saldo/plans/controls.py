@@ -7,19 +7,26 @@ and return their findings without writing the marts back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.operators import controls, lookups
+from saldo.operators.column_rules import breaking_rows
+from saldo.operators.column_rules import column_rules as rules_of
+from saldo.operators.money_loops import money_steps, same_day_loops
 from saldo.operators.temporal import as_of, day, exact_rates, interval_rates
 from saldo.operators.turnover import account_turnover, turnover_currency
 from saldo.plans.calendar import DEFAULT_CALENDAR as CAL
 from saldo.plans.jobs import LedgerRun
 from saldo.schemas import ACCOUNTS, BALANCES, CHART, CURRENCIES, POSTINGS, RATES
+from saldo.session import new_workdir
 from saldo.sources.detail import Ledger
+from saldo.sources.warehouse import Warehouse
 
 AS_OF_DAY = dt.date(2018, 2, 15)
+TOTALS_PERIOD = (dt.date(2018, 1, 10), dt.date(2018, 3, 20))
 
 
 def _ledger(spark: SparkSession, folder: str) -> Ledger:
@@ -248,3 +255,40 @@ def approx_heavy_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_counterparties(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct counterparties per account over the whole history."""
     return controls.distinct_counterparties(_ledger(spark, folder).postings())
+
+
+def turnover_from_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Turnover per account for a period that begins and ends inside months, as the difference of two running totals."""
+    run = LedgerRun.fresh(spark, folder, "running-totals")
+    run.write_turnover_all()
+    run.write_running_totals(CAL.span_last)
+    return run.turnover_between(*TOTALS_PERIOD)
+
+
+def account_chart_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account with its second-order account of the chart or, where that is missing, its first-order group."""
+    ledger = _ledger(spark, folder)
+    return lookups.most_specific_group(ledger.accounts(), ledger.chart(), CAL.month_last)
+
+
+def same_day_money_loops(spark: SparkSession, folder: str) -> DataFrame:
+    """Money that left an account and came back the same day through one or two others."""
+    ledger = _ledger(spark, folder)
+    return same_day_loops(money_steps(ledger.postings(), ledger.snapshots(), ledger.rates()))
+
+
+def column_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of the detail tables that determine others; rows that break a rule go to ``ds.rule_breaks``."""
+    ledger, warehouse = _ledger(spark, folder), Warehouse(spark, new_workdir(spark, "column-rules"))
+    found, broken = [], []
+    for spec in (BALANCES, POSTINGS, ACCOUNTS, CURRENCIES, RATES, CHART):
+        distinct = ledger.raw(spec.name).distinct()
+        warehouse.replace(f"stage.{spec.name}", distinct)
+        rows = warehouse.read(f"stage.{spec.name}", distinct.schema)
+        for rule in rules_of(rows):
+            found.append((spec.name, ",".join(rule.determinant), rule.dependent, rule.shared_rows, rule.broken_rows))
+            if rule.broken_rows:
+                broken.append(breaking_rows(rows, rule).select(F.lit(spec.name).alias("table_name"), "*"))
+    if broken:
+        warehouse.replace("ds.rule_breaks", reduce(DataFrame.unionByName, broken))
+    return spark.createDataFrame(found, "table_name string, determinant string, dependent string, shared_rows bigint, broken_rows bigint")

@@ -13,10 +13,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from saldo import schemas
 from saldo.operators.balances import opening_balance, roll_forward
+from saldo.operators.corrections import balance_corrections, corrected_balances
 from saldo.operators.form101 import form101, period_of
+from saldo.operators.running_totals import period_turnover, running_totals
 from saldo.operators.temporal import day
 from saldo.operators.turnover import account_turnover, turnover_amounts
 from saldo.plans.audit import SCRIPT_METHOD, SQL_METHOD, audited
@@ -32,6 +35,8 @@ TURNOVER = "dm.dm_account_turnover_f"
 BALANCE = "dm.dm_account_balance_f"
 FORM = "dm.dm_f101_round_f"
 FORM_COPY = "dm.dm_f101_round_f_v2"
+CORRECTIONS = "dm.account_balance_corrections"
+TOTALS = "dm.account_running_totals"
 
 
 class LedgerRun:
@@ -60,6 +65,14 @@ class LedgerRun:
     def balance_mart(self) -> DataFrame:
         return self.warehouse.read(BALANCE, schemas.BALANCE_MART)
 
+    def corrections(self) -> DataFrame:
+        """What late postings have added to the balance mart, one row per batch, account and day."""
+        return self.warehouse.read(CORRECTIONS, schemas.BALANCE_MART)
+
+    def current_balances(self) -> DataFrame:
+        """The balance mart with all corrections added."""
+        return corrected_balances(self.balance_mart(), self.corrections())
+
     def form_table(self) -> DataFrame:
         return self.warehouse.read(FORM, schemas.FORM101)
 
@@ -133,6 +146,29 @@ class LedgerRun:
             step.counts = [(d, counts[(d,)]) for d in days]
         return {d: n for d, n in step.counts}
 
+    def correct_balances(self, late: DataFrame, batch: int, first: dt.date, last: dt.date) -> dict[dt.date, int]:
+        """Add late postings' effect on the balances of [first, last]; one audit row per day that changed.
+
+        The mart itself stays as it is.  Batches are numbered from 0 up, each counts once, and one that is run again
+        replaces what it wrote before.
+        """
+        stored = self.warehouse.read(CORRECTIONS, T.StructType([*schemas.BALANCE_MART.fields, T.StructField("batch", T.IntegerType())]))
+        before = corrected_balances(self.balance_mart(), stored.where(F.col("batch") < batch).drop("batch"))
+        rows = balance_corrections(before, late, self.ledger.accounts(), self.ledger.rates(), first, last)
+        with audited(self.warehouse, BALANCE, SQL_METHOD, days_between(first, last), "balance corrections for") as step:
+            self.warehouse.replace_slices(CORRECTIONS, rows.withColumn("batch", F.lit(batch)), ["batch"], [(batch,)])
+            written = self.warehouse.read(CORRECTIONS, stored.schema).where(F.col("batch") == batch)
+            step.counts = sorted((row["on_date"], row["count"]) for row in written.groupBy("on_date").count().collect())
+        return dict(step.counts)
+
+    def write_running_totals(self, last: dt.date) -> None:
+        """Replace the table of running totals by those of the turnover mart up to the month of ``last``."""
+        self.warehouse.replace(TOTALS, running_totals(self.turnover_mart(), last), ["month"])
+
+    def turnover_between(self, first: dt.date, last: dt.date) -> DataFrame:
+        """Turnover per account in [first, last] from the running totals, which must reach ``last``."""
+        return period_turnover(self.spark.read.parquet(self.warehouse.path(TOTALS)), first, last)
+
     def mart_amounts(self) -> DataFrame:
         """Turnover in account currency as the turnover mart holds it."""
         return self.turnover_mart().select("on_date", "account_rk", "debet_amount", "credit_amount")
