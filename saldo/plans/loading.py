@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saldo.operators.differences import differing_rows
 from saldo.operators.extract_checks import parsed_dates, quality_findings
 from saldo.operators.loading import key_changes, lines_read, merged_load, parse_extract
 from saldo.plans.audit import SCRIPT_METHOD, audited
@@ -161,6 +162,16 @@ def delivery_preview(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, f"table_name string, lines_read bigint, {counts}")
 
 
+def delivered_postings(ledger: Ledger) -> DataFrame:
+    """The postings that the delivered files would put in place of the stored ones; a bad line fails the job."""
+    return parse_extract(ledger.extract_lines(), POSTINGS).select(*POSTINGS.columns)
+
+
+def reload_changes(ledger: Ledger, delivered: DataFrame) -> DataFrame:
+    """Postings of which a full reload would lose or bring copies, with the number on each side; nothing is written."""
+    return differing_rows(ledger.postings().select(*POSTINGS.columns), delivered, POSTINGS.columns, "oper_date")
+
+
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every extract data field by its header column name."""
     return csv_cells(Ledger(spark, folder).extract_lines())
