@@ -9,6 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from saldo.llm.storage import written
+
 BSD_GRANT = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
 BSD_CONDITIONS = (
     f"{BSD_GRANT} 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
@@ -145,7 +147,7 @@ def likest_of_overlapping(matches: DataFrame) -> DataFrame:
     apart = matches.withColumn("begins", F.when(F.col("place") <= reached, 0).otherwise(1))
     passages = apart.withColumn("passage", F.sum("begins").over(before.rowsBetween(Window.unboundedPreceding, 0)))
     match = F.struct((-F.col("matched")).alias("fewer"), (-F.col("dice")).alias("unlike"), "license", "place", "end")
-    ranked = passages.groupBy("row", "doc_id", "passage").agg(F.sort_array(F.collect_set(match)).alias("ranked"))
+    ranked = passages.groupBy("row", "passage").agg(F.sort_array(F.collect_set(match)).alias("ranked"))
 
     def add(chosen: Column, match: Column) -> Column:
         likelier = F.exists(
@@ -156,8 +158,8 @@ def likest_of_overlapping(matches: DataFrame) -> DataFrame:
         )
         return F.when(likelier, chosen).otherwise(F.concat(chosen, F.array(match)))
 
-    chosen = ranked.select("doc_id", F.explode(F.aggregate("ranked", F.slice("ranked", 1, 0), add)).alias("match"))
-    return chosen.select("doc_id", "match.license", (-F.col("match.unlike")).alias("dice"))
+    chosen = ranked.select("row", F.explode(F.aggregate("ranked", F.slice("ranked", 1, 0), add)).alias("match"))
+    return chosen.select("row", "match.license", (-F.col("match.unlike")).alias("dice"))
 
 
 def license_notices(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
@@ -169,12 +171,14 @@ def license_notices(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLA
 
     Takes `doc_id` and `text`; other columns are ignored.  Returns one row per input row: doc_id, license (the
     likest, of equals the first by name; null if none reaches `least`), dice and licenses (all found).
-    Null and empty texts have none; rows that share a doc_id share their findings.
+    Null and empty texts have none; every row has its own findings, also where rows share a doc_id or have none.
     """
     known = template_pairs(docs.sparkSession, templates)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"), plain_words(F.col("text")).alias("plain"))
-    likely = texts.filter(F.col("plain").rlike(telling_pairs(known, least)))
-    placed = likely.select("doc_id", "row", F.posexplode(word_pairs(F.col("plain"))).alias("place", "pair"))
+    # Written, rows keep their numbers; of the texts, only the few that a licence may be in go along.
+    telling = F.when(F.col("plain").rlike(telling_pairs(known, least)), F.col("plain"))
+    rows = written(texts.withColumn("plain", telling), "licensed-texts")
+    placed = rows.filter("plain is not null").select("row", F.posexplode(word_pairs(F.col("plain"))).alias("place", "pair"))
     # The templates are a fixed list of a few thousand word pairs.
     shared = placed.join(F.broadcast(known), "pair").repartition("row")
     earlier = F.lag("place").over(Window.partitionBy("row", "template", "pair").orderBy("place"))
@@ -182,13 +186,8 @@ def license_notices(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLA
     ahead = Window.partitionBy("row", "template").orderBy("step").rangeBetween(0, math.ceil(STEPS * (2 - least) / least))
     runs = shared.withColumns({"earlier": earlier, "step": step}).withColumn("run", F.collect_list(F.struct("place", "earlier")).over(ahead))
     enough = runs.filter(F.size("run") * (2 - least) >= F.col("template_pairs") * least - 1e-6)
-    likeness = enough.select("doc_id", "row", "license", "place", likest_run(F.col("run")).alias("likest")).select("doc_id", "row", "license", "place", "likest.*")
+    likeness = enough.select("row", "license", "place", likest_run(F.col("run")).alias("likest")).select("row", "license", "place", "likest.*")
     matches = likest_of_overlapping(likeness.filter(F.col("dice") >= least))
-    best = matches.groupBy("doc_id", "license").agg(F.max("dice").alias("dice"))
-    found = best.groupBy(F.col("doc_id").alias("found_id")).agg(
-        F.min(F.struct((-F.col("dice")).alias("unlike"), "license")).alias("best"), F.sort_array(F.collect_set("license")).alias("licenses")
-    )
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"))
-    return rows.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left").select(
-        "doc_id", F.col("best.license").alias("license"), (-F.col("best.unlike")).alias("dice"), "licenses"
-    )
+    best = matches.groupBy("row", "license").agg(F.max("dice").alias("dice"))
+    found = best.groupBy("row").agg(F.min(F.struct((-F.col("dice")).alias("unlike"), "license")).alias("best"), F.sort_array(F.collect_set("license")).alias("licenses"))
+    return rows.join(found, "row", "left").select("doc_id", F.col("best.license").alias("license"), (-F.col("best.unlike")).alias("dice"), "licenses")

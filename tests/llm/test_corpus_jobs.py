@@ -202,3 +202,10 @@ def test_related_licenses_are_told_apart(spark):
     both = "Licensed under CC BY-NC-SA 4.0.\nThis work is licensed under the GNU Affero General Public License, version 3."
     found = license_notices(documents(spark, [(0, kernel, "en", "a"), (1, both, "en", "a")])).orderBy("doc_id").collect()
     assert [row["licenses"] for row in found] == [["GPL-2.0"], ["AGPL-3.0", "CC-BY-NC-SA-4.0"]]
+
+
+def test_rows_that_share_an_id_keep_their_own_licenses(spark):
+    notice = "Released under the MIT License."
+    rows = [(1, notice), (1, "Plain prose."), (None, notice), (None, "More prose."), (1, notice)]
+    found = license_notices(documents(spark, [(*row, "en", "a") for row in rows])).collect()
+    assert sorted(str((row["doc_id"], row["license"])) for row in found) == sorted(str((doc_id, "MIT" if text == notice else None)) for doc_id, text in rows)
