@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saldo.functions.dates import parse_date, strict_date
-from saldo.functions.numbers import strict_number
+from saldo.functions.numbers import parse_number, strict_number
 from saldo.sources.detail import ORDER_COL, merge_by_rule
-from saldo.sources.extracts import header_names, records
+from saldo.sources.extracts import LEGACY_PREFIX, header_names, records
 from saldo.schemas import TableSpec
 
 
@@ -69,11 +69,49 @@ def parse_extract(lines: DataFrame, spec: TableSpec) -> DataFrame:
     missing = missing_columns(lines, spec)
     if missing:
         raise ValueError(f"{spec.extract} files lack columns: {', '.join(missing)}")
-    raw = records(lines, spec.extract, [c.upper() for c in spec.columns])
+    return typed_records(records(lines, spec.extract, [c.upper() for c in spec.columns]), spec)
+
+
+def typed_records(raw: DataFrame, spec: TableSpec) -> DataFrame:
     pos = F.struct(F.lit(1).alias("src"), F.col("_pos.file").alias("file"), F.col("_pos.row").alias("row"))
     return raw.select(*[typed_column(spec, c) for c in spec.columns], pos.alias(ORDER_COL))
 
 
+def column_fault(spec: TableSpec, name: str) -> Column:
+    """What :func:`typed_column` would fail on in column ``name`` of a line, as text; null if nothing."""
+    data_type, text, what = spec.schema[name].dataType, F.col(name.upper()), name.upper()
+    fault = F.when(text.isNull(), f"{what} is empty") if name in spec.required else F.when(text.isNull(), None)
+    if isinstance(data_type, T.StringType):
+        if name in spec.max_length and name not in spec.cut_to:
+            limit = spec.max_length[name]
+            fault = fault.when(F.length(text) > limit, f"{what} is longer than {limit} characters")
+    elif isinstance(data_type, T.DateType):
+        if name not in spec.lenient_dates:
+            fault = fault.when(parse_date(text, spec.date_format).isNull(), f"{what} is not a date")
+    else:
+        fault = fault.when(parse_number(text, data_type).isNull(), f"{what} is not a number of its type")
+    return fault
+
+
+def judged_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """The extract's data lines, as :func:`records` has them, with ``fault``: why the line would fail its load, else null.
+
+    All lines of a file whose header is missing or lacks a column have that fault.
+    """
+    own = lines.where(F.col("file_name").startswith(f"{spec.extract}__"))
+    text = F.col("raw").cast("string")
+    readable = F.lit(True) if spec.extract == LEGACY_PREFIX else F.coalesce(F.is_valid_utf8(text), F.lit(True))
+    columns = [c.upper() for c in spec.columns]
+    raw = records(own.where(readable), spec.extract, columns, "left")
+    lacking = F.array_except(F.array(*map(F.lit, columns)), F.coalesce("header", F.array().cast("array<string>")))
+    faults = F.concat_ws("; ", *[column_fault(spec, c) for c in spec.columns])
+    judged = raw.withColumn("fault", F.when(F.size(lacking) > 0, F.concat(F.lit("header lacks "), F.array_join(lacking, ", ")))
+                            .when(faults != "", faults))
+    garbled = own.where(~readable & (F.col("line_no") > 1)).select(
+        "file_name", "line_no", F.make_valid_utf8(text).alias("text"), F.lit("not UTF-8").alias("fault"))
+    return judged.unionByName(garbled, allowMissingColumns=True)
+
+
 def stored_first(stored: DataFrame) -> DataFrame:
     """Stored rows ordered before any extract line."""
     pos = F.struct(F.lit(0).alias("src"), F.col(f"{ORDER_COL}.file").alias("file"),

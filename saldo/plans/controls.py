@@ -18,6 +18,7 @@ from saldo.operators.column_rules import column_rules as rules_of
 from saldo.operators.money_loops import money_steps, same_day_loops
 from saldo.operators.temporal import as_of, day, exact_rates, interval_rates
 from saldo.operators.turnover import account_turnover, turnover_currency
+from saldo.operators.version_turnover import turnover_by_version
 from saldo.plans.calendar import DEFAULT_CALENDAR as CAL
 from saldo.plans.jobs import LedgerRun
 from saldo.schemas import ACCOUNTS, BALANCES, CHART, CURRENCIES, POSTINGS, RATES
@@ -235,6 +236,12 @@ def currency_position_day(spark: SparkSession, folder: str) -> DataFrame:
     return controls.currency_position(balances.where(F.col("on_date") >= day(CAL.span_first)), ledger.accounts(), rates)
 
 
+def turnover_by_account_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Turnover of each account version while it was valid, and turnover on days without a valid version."""
+    ledger = _ledger(spark, folder)
+    return turnover_by_version(account_turnover(ledger.postings(), ledger.snapshots(), ledger.rates()), ledger.accounts())
+
+
 # -- estimates -------------------------------------------------------------------
 def approx_active_accounts_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct accounts touched per operation day."""

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from saldo.operators.differences import differing_rows
 from saldo.operators.extract_checks import parsed_dates, quality_findings
-from saldo.operators.loading import key_changes, lines_read, merged_load, parse_extract
+from saldo.operators.loading import judged_lines, key_changes, lines_read, merged_load, parse_extract, typed_records
 from saldo.plans.audit import SCRIPT_METHOD, audited
-from saldo.schemas import ACCOUNTS, BALANCES, CHART, CURRENCIES, DETAIL_TABLES, POSTINGS, RATES, TableSpec
+from saldo.schemas import ACCOUNTS, BALANCES, CHART, CURRENCIES, DETAIL_TABLES, POSTINGS, RATES, SET_ASIDE_LINES, TableSpec
 from saldo.session import new_workdir
 from saldo.sources.detail import Ledger, read_in_order
 from saldo.sources.extracts import csv_cells, legacy_lines
 from saldo.sources.warehouse import SLICE, Warehouse
 
+# Bad lines of deliveries loaded without them, one slice per file.
+SET_ASIDE = "ds.set_aside_lines"
+
 
 def detail_path(spec: TableSpec) -> str:
     return spec.audit_name
@@ -50,6 +53,29 @@ class Loader:
             step.counts = [(None, lines_read(lines, spec))]
         return step.counts[0][1]
 
+    def load_good(self, spec: TableSpec, lines: DataFrame) -> tuple[int, int]:
+        """Load the extract's good lines and set the bad ones aside; returns the data lines read and those set aside.
+
+        Bad lines replace what was set aside of their files before.  A full reload of which no line is good would
+        leave an empty table, so the stored one stays.
+        """
+        with audited(self.warehouse, spec.audit_name, SCRIPT_METHOD, [None], f"load good lines of {spec.extract}") as step:
+            read = lines_read(lines, spec)
+            own = lines.where(F.col("file_name").startswith(f"{spec.extract}__"))
+            files = [row["file_name"] for row in own.select("file_name").distinct().collect()]
+            judged = judged_lines(lines, spec)
+            bad = judged.where(F.col("fault").isNotNull()).select(*SET_ASIDE_LINES.fieldNames())
+            self.warehouse.replace_slices(SET_ASIDE, bad, ["file_name"], [(name,) for name in files])
+            set_aside = self.set_aside().where(F.col("file_name").isin(files)).count()
+            if spec.key or read == 0 or set_aside < read:
+                self._store(spec, typed_records(judged.where(F.col("fault").isNull()), spec))
+            step.counts = [(None, read)]
+        return read, set_aside
+
+    def set_aside(self) -> DataFrame:
+        """Lines that loads have set aside, with their faults."""
+        return self.warehouse.read(SET_ASIDE, SET_ASIDE_LINES)
+
     def _store(self, spec: TableSpec, parsed: DataFrame) -> None:
         """Merge parsed lines into the table, rewriting only the slices that their keys fall in."""
         table = detail_path(spec)
@@ -154,6 +180,15 @@ def load_detail_layer(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(outcomes, schema)
 
 
+def load_good_lines(loader: Loader, lines: DataFrame) -> DataFrame:
+    """Load a whole delivery despite bad lines; one row per table with its lines read and set aside, and its rows afterwards."""
+    rows = []
+    for spec in DETAIL_TABLES:
+        read, set_aside = loader.load_good(spec, lines)
+        rows.append((spec.audit_name, read, set_aside, loader.stored(spec).count()))
+    return loader.spark.createDataFrame(rows, "table_name string, lines_read bigint, lines_quarantined bigint, rows_after bigint")
+
+
 def delivery_preview(spark: SparkSession, folder: str) -> DataFrame:
     """What a delivery would change in each detail table, before it is loaded; one row per table."""
     loader, lines = _loader(spark, folder)

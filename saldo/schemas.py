@@ -195,6 +195,9 @@ CHART = TableSpec(
 # Load order of the detail layer.
 DETAIL_TABLES = (BALANCES, POSTINGS, ACCOUNTS, CURRENCIES, RATES, CHART)
 
+# Lines that a load has set aside, and why.
+SET_ASIDE_LINES = _struct(("file_name", T.StringType()), ("line_no", T.LongType()), ("text", T.StringType()), ("fault", T.StringType()))
+
 TURNOVER_MART = _struct(
     ("on_date", T.DateType()),
     ("account_rk", T.LongType()),

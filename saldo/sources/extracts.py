@@ -41,9 +41,9 @@ def headers(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("line_no") == 1).select("file_name", F.col("fields").alias("header"))
 
 
-def data_lines(decoded: DataFrame) -> DataFrame:
-    """Data lines joined to their file's header."""
-    return decoded.where(F.col("line_no") > 1).join(headers(decoded), "file_name")
+def data_lines(decoded: DataFrame, how: str = "inner") -> DataFrame:
+    """Data lines joined to their file's header; with ``how="left"`` also those of files without one."""
+    return decoded.where(F.col("line_no") > 1).join(headers(decoded), "file_name", how)
 
 
 def csv_cells(lines: DataFrame) -> DataFrame:
@@ -61,15 +61,15 @@ def field(name: str):
     return F.when(pos > 0, F.try_element_at("fields", pos))
 
 
-def records(lines: DataFrame, extract: str, columns: list[str]) -> DataFrame:
+def records(lines: DataFrame, extract: str, columns: list[str], how: str = "inner") -> DataFrame:
     """One row per data line of ``extract``'s files with the named columns as text.
 
-    Adds ``_pos`` (file name, line number) for file order and ``text`` the line.
+    Adds ``_pos`` (file name, line number) for file order, ``text`` the line and ``header`` its file's column names.
     """
     decoded = decoded_lines(lines.where(F.col("file_name").startswith(f"{extract}__")))
-    rows = data_lines(decoded)
+    rows = data_lines(decoded, how)
     return rows.select(
-        "file_name", "line_no", "text",
+        "file_name", "line_no", "text", "header",
         F.struct(F.col("file_name").alias("file"), F.col("line_no").alias("row")).alias("_pos"),
         *[field(c).alias(c) for c in columns])
 
