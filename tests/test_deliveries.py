@@ -7,7 +7,7 @@ import datetime as dt
 from ledger_builder import EXTRACT_LINES, account, d, posting, rate, snapshot, write_ledger
 from saldo.plans import loading
 from saldo.plans.jobs import LedgerRun
-from saldo.streaming.ingest import ingested, start_ingest_to_marts
+from saldo.streaming.ingest import deliver_files, ingested, start_ingest_to_marts
 
 POSTING_HEADER = "OPER_DATE;CREDIT_ACCOUNT_RK;DEBET_ACCOUNT_RK;CREDIT_AMOUNT;DEBET_AMOUNT"
 
@@ -49,9 +49,8 @@ def test_posting_files_reach_both_marts(spark, tmp_path):
     source, checkpoint = str(tmp_path / "arrivals"), str(tmp_path / "checkpoint")
 
     def arrive(files: dict[str, list[str]]) -> None:
-        spark.createDataFrame(extract_rows(files), EXTRACT_LINES).coalesce(1).write.mode("append").parquet(source)
-        stream = spark.readStream.schema(EXTRACT_LINES).option("maxFilesPerTrigger", 1).parquet(source)
-        start_ingest_to_marts(run, stream, checkpoint, d("2018-01-01"), d("2018-01-04")).awaitTermination()
+        deliver_files(spark.createDataFrame(extract_rows(files), EXTRACT_LINES), source)
+        start_ingest_to_marts(run, source, checkpoint, d("2018-01-01"), d("2018-01-04"), files_at_once=2).awaitTermination()
 
     # The repeated line counts twice; the second file is rejected for its date.
     arrive({"ft_posting_f__1.csv": [POSTING_HEADER, "03-01-2018;2;1;5;5", "03-01-2018;2;1;5;5"], "ft_posting_f__2.csv": [POSTING_HEADER, "03-13-2018;2;1;7;7"]})
