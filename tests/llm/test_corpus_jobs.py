@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -154,6 +155,38 @@ def test_mixture_meets_targets(odd_documents, no_documents, spark, monkeypatch):
     assert mix_sources(no_documents)[0].count() == 0
 
 
+def test_mixture_equals_a_walk_over_the_slots(odd_documents, monkeypatch):
+    monkeypatch.setattr(source_mix, "BLOCK_WORDS", 16)
+    plan, mixture = mix_sources(odd_documents[1])
+    rows = plan.collect()
+    targets = {row["source"]: row["target"] for row in sorted(rows, key=lambda row: (row["source"] is None, row["source"]))}
+    sizes = {row["source"]: row["source_size"] for row in rows}
+    total, left, expected = sum(sizes.values()), {source: round(target) for source, target in targets.items()}, {}
+    edges = list(zip(accumulate(targets.values()), targets, strict=True))
+
+    def take(slot: int, source: str | None) -> None:
+        words = min(16, left[source])
+        left[source] -= words
+        if words:
+            expected[slot] = {source: words}
+
+    slots = -(-total // 16)
+    for slot in range(slots):
+        point = sum((slot >> bit & 1) / 2 ** (bit + 1) for bit in range(30))
+        take(slot, next(source for edge, source in edges if point * total < edge))
+    for source in targets:
+        while left[source]:
+            take(slots, source)
+            slots += 1
+    origin, found = {row["doc_id"]: row["source"] for row in rows}, defaultdict(Counter)
+    for row in mixture.collect():
+        found[row["slot"]][origin[row["doc_id"]]] += row["words"]
+    assert found == expected
+    for row in rows:  # no document comes a second time before all others of its source came once
+        laps = round(row["target"]) / max(row["source_size"], 1)
+        assert int(laps) * row["size"] <= row["taken"] <= -(-laps // 1) * row["size"]
+
+
 def test_small_sources_get_their_targets(spark):
     rows = [(i, " ".join(["word"] * (20 + i % 30)), "en", f"site{i:03}") for i in range(90)]
     plan, mixture = mix_sources(documents(spark, [*rows, (900, "word " * 3000, "en", "large")]))
