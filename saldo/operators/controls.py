@@ -8,6 +8,7 @@ few rows by map-side partial aggregation first.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -157,37 +158,69 @@ def _ledger_segments(accounts: DataFrame) -> DataFrame:
         "account_rk", "data_actual_date", "data_actual_end_date", ["_ledger"])
 
 
+def _hot_accounts(postings: DataFrame, account_col: str) -> DataFrame:
+    """Accounts with over a thousandth of all postings on one side, so fewer than a thousand accounts."""
+    counted = postings.groupBy(F.col(account_col).alias("account_rk")).agg(F.count(F.lit(1)).alias("_count"))
+    total = postings.agg(F.count(F.lit(1))).scalar()
+    return counted.where(F.col("_count") * 1000 > total).select("account_rk", F.lit(True).alias("_hot"))
+
+
+def _in_parts(lookup: DataFrame, hot: DataFrame) -> DataFrame:
+    """Repeat what is known of hot accounts for JOIN_PARTS parts of their rows."""
+    parts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    return lookup.join(F.broadcast(hot), "account_rk", "left").withColumn("_part", F.explode(parts)).drop("_hot")
+
+
 def _with_ledger(legs: DataFrame, segments: DataFrame, account_col: str, out: str) -> DataFrame:
     """Add the ledger account of ``account_col`` on the day; null on days with no or several valid versions."""
-    seg = segments.select(F.col("account_rk").alias("_acc"), F.col("seg_start").alias("_s"),
+    seg = segments.select(F.col("account_rk").alias("_acc"), F.col("_part").alias("_p"), F.col("seg_start").alias("_s"),
                           F.col("seg_end").alias("_e"), F.col("_ledger").alias(out))
-    cond = ((F.col(account_col) == F.col("_acc"))
+    cond = ((F.col(account_col) == F.col("_acc")) & (F.col("_part") == F.col("_p"))
             & (F.col("oper_date") >= F.col("_s")) & (F.col("oper_date") <= F.col("_e")))
-    return legs.join(seg, cond, "left").drop("_acc", "_s", "_e")
+    return legs.join(seg, cond, "left").drop("_acc", "_p", "_s", "_e")
 
 
-def account_pairs(postings: DataFrame, accounts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Postings per day and account pair, with the ledger accounts of the versions valid that day."""
-    segments = _ledger_segments(accounts)
-    debit = _with_ledger(_pair_sums(postings, first, last), segments, "debet_account_rk", "debit_ledger")
-    return _with_ledger(debit, segments, "credit_account_rk", "credit_ledger")
+def _in_roubles(legs: DataFrame, currencies: DataFrame, rates: DataFrame, side: str) -> DataFrame:
+    """Convert one side's amounts, unrounded; null where the account has no currency row."""
+    account = currencies.select(F.col("account_rk").alias(f"{side}_account_rk"), "_part",
+                                F.col("currency_rk").alias("_currency"), F.lit(True).alias("_known"))
+    rate = rates.select(F.col("currency_rk").alias("_currency"), F.col("on_date").alias("oper_date"), F.col("rate").alias("_rate"))
+    amount = F.col(f"{side}_amount").cast(MONEY) * F.coalesce("_rate", F.lit(1).cast(RATE))
+    return (legs.join(account, [f"{side}_account_rk", "_part"], "left").join(rate, ["_currency", "oper_date"], "left")
+            .withColumn(f"{side}_amount", F.when(F.col("_known"), amount)).drop("_currency", "_known", "_rate"))
 
 
-def ledger_correspondence(postings: DataFrame, accounts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+def ledger_correspondence(postings: DataFrame, accounts: DataFrame, first: dt.date, last: dt.date,
+                          conversion: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Monthly postings between debit and credit ledger accounts.
 
-    Debit accounts give way to their few ledger accounts before the credit side is looked up, so a credit
-    account that every debit account posts to has a few rows a day in the second join.
+    With ``conversion`` (currencies of accounts, rates of days) amounts are in roubles.  Each leg converts as turnover does:
+    in its account's snapshot currency at the rate starting that day, else at one.  Legs of accounts without a
+    snapshot then add no amount.  Sums are rounded once.
+
+    A hot debit account's rows are looked up in JOIN_PARTS parts.  Debit accounts give way to their few ledger
+    accounts before the credit side is looked up, so a credit account that every debit account posts to has a few
+    rows a day in the second lookup.
     """
     segments = _ledger_segments(accounts)
-    debit = _with_ledger(_pair_sums(postings, first, last), segments, "debet_account_rk", "debit_ledger")
+    hot = _hot_accounts(in_range(postings, first, last), "debet_account_rk")
+
+    def known(legs: DataFrame, side: str, ledger: str, dealt: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        named = _with_ledger(legs, dealt(segments), f"{side}_account_rk", ledger)
+        return _in_roubles(named, dealt(conversion[0]), conversion[1], side) if conversion else named
+
+    part = F.when(F.col("_hot"), F.pmod(F.xxhash64("credit_account_rk"), F.lit(JOIN_PARTS)).cast("int")).otherwise(F.lit(0))
+    pairs = _pair_sums(postings, first, last).join(
+        F.broadcast(hot.withColumnRenamed("account_rk", "debet_account_rk")), "debet_account_rk", "left").withColumn("_part", part)
+    debit = known(pairs, "debet", "debit_ledger", lambda lookup: _in_parts(lookup, hot))
     summed = debit.groupBy("oper_date", "debit_ledger", "credit_account_rk").agg(
         *[F.sum(c).alias(c) for c in ("postings", "debet_amount", "credit_amount")])
-    both = _with_ledger(summed, segments, "credit_account_rk", "credit_ledger")
+    whole = F.lit(0).alias("_part")
+    both = known(summed.select("*", whole), "credit", "credit_ledger", lambda lookup: lookup.select("*", whole))
     return both.groupBy(F.trunc("oper_date", "month").alias("month_start"), "debit_ledger", "credit_ledger").agg(
         F.sum("postings").alias("postings"),
-        F.sum("debet_amount").cast(WIDE_MONEY).alias("debet_amount"),
-        F.sum("credit_amount").cast(WIDE_MONEY).alias("credit_amount"))
+        F.round(F.sum("debet_amount"), 8).cast(WIDE_MONEY).alias("debet_amount"),
+        F.round(F.sum("credit_amount"), 8).cast(WIDE_MONEY).alias("credit_amount"))
 
 
 def rate_overlaps(rates: DataFrame) -> DataFrame:
@@ -346,25 +379,6 @@ def balance_quantiles(balances: DataFrame, accounts: DataFrame, on: dt.date, acc
     return snapped.select("ledger_account", "accounts", F.col("p50").cast(MONEY), F.col("p90").cast(MONEY))
 
 
-def correspondence_in_roubles(pairs: DataFrame, currencies: DataFrame, rates: DataFrame) -> DataFrame:
-    """Monthly rouble turnover between ledger accounts, from :func:`account_pairs`.
-
-    Each leg converts as turnover does: in its account's snapshot currency at the rate starting that day, else at
-    one.  Legs of accounts without a snapshot add no amount.  Sums are rounded once.
-    """
-    priced = pairs
-    for side in ("debet", "credit"):
-        account = currencies.select(F.col("account_rk").alias(f"{side}_account_rk"), F.col("currency_rk").alias("_currency"), F.lit(True).alias("_known"))
-        rate = rates.select(F.col("currency_rk").alias("_currency"), F.col("on_date").alias("oper_date"), F.col("rate").alias("_rate"))
-        amount = F.col(f"{side}_amount").cast(MONEY) * F.coalesce("_rate", F.lit(1).cast(RATE))
-        priced = (priced.join(account, f"{side}_account_rk", "left").join(rate, ["_currency", "oper_date"], "left")
-                  .withColumn(f"{side}_roubles", F.when(F.col("_known"), amount)).drop("_currency", "_known", "_rate"))
-    return priced.groupBy(F.trunc("oper_date", "month").alias("month_start"), "debit_ledger", "credit_ledger").agg(
-        F.sum("postings").alias("postings"),
-        F.round(F.sum("debet_roubles"), 8).cast(WIDE_MONEY).alias("debet_amount_rub"),
-        F.round(F.sum("credit_roubles"), 8).cast(WIDE_MONEY).alias("credit_amount_rub"))
-
-
 def balance_by_ledger_day(balances: DataFrame, accounts: DataFrame, chart: DataFrame) -> DataFrame:
     """Rouble balances per day, second-order ledger account and side.
 

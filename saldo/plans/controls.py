@@ -207,8 +207,9 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 def turnover_by_counterparty_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly rouble turnover per pair of debit and credit ledger accounts."""
     ledger = _ledger(spark, folder)
-    pairs = controls.account_pairs(ledger.postings(), ledger.accounts(), CAL.span_first, CAL.span_last)
-    return controls.correspondence_in_roubles(pairs, turnover_currency(ledger.snapshots()), exact_rates(ledger.rates()))
+    conversion = turnover_currency(ledger.snapshots()), exact_rates(ledger.rates())
+    found = controls.ledger_correspondence(ledger.postings(), ledger.accounts(), CAL.span_first, CAL.span_last, conversion)
+    return found.withColumnsRenamed({"debet_amount": "debet_amount_rub", "credit_amount": "credit_amount_rub"})
 
 
 def account_turnover_interval_rates(spark: SparkSession, folder: str) -> DataFrame:
