@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saldo.llm.tokenizing import encode_texts, share_tokenizer
 from saldo.llm.words import bounded_slices
@@ -105,16 +106,48 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     ordered.mapInArrow(segments, SEGMENT_FIELDS).write.option("compression", "none").parquet(path)
 
 
+def _part_starts(files: DataFrame) -> dict[int, int]:
+    """The tokens before each part.  One number per file comes to the driver."""
+    ends = files.selectExpr("part", "before + element_at(doc_starts, -1) as tokens").groupBy("part").max("tokens")
+    starts, total = {}, 0
+    for part, tokens in sorted(ends.collect()):
+        starts[part] = total
+        total += tokens
+    return starts
+
+
+def read_token(spark: SparkSession, path: str, position: int) -> int:
+    """Read the token at one position of all token files, counted from 0.
+
+    Only the codes of the segment that holds it are read, and of those only its own chunks are put together.
+    Raises IndexError where there is no such position.
+    """
+    files = spark.read.schema(SEGMENT_FIELDS).parquet(path).filter("size(doc_ids) > 0")
+    starts = _part_starts(files)
+    part = max((part for part, start in starts.items() if start <= position), default=None)
+    if part is None:
+        raise IndexError(position)
+    inside = position - starts[part]
+    own = files.filter((F.col("part") == part) & (F.col("before") <= inside))
+    before = own.agg(F.max("before")).first()[0]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for levels in batch.column("levels").to_pylist():
+                found = [token_at(levels, inside - before)] if inside - before < len(levels[0]["chunks"]) else []
+                yield pa.RecordBatch.from_pydict({"token": pa.array(found, pa.int64())})
+
+    found = own.filter(F.col("before") == before).select("levels").mapInArrow(read, "token long").first()
+    if found is None:
+        raise IndexError(position)
+    return found["token"]
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Read documents back from token files: doc_id, start (ids of all documents before it), n_tokens and
     ids (little-endian 32-bit), each with its end token.  No documents give no rows."""
     files = spark.read.schema(SEGMENT_FIELDS).parquet(path)
-    # One number per file is needed from the driver: the tokens in the files before it.
-    ends = files.selectExpr("part", "before + element_at(doc_starts, -1) as tokens").groupBy("part").max("tokens")
-    offsets, total = {}, 0
-    for part, tokens in sorted(ends.collect()):
-        offsets[part] = total
-        total += tokens
+    offsets = _part_starts(files)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

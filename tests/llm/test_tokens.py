@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from saldo.llm.binary_packing import binary_lengths, pack_by_length
-from saldo.llm.token_codes import encode_levels, read_token_files, token_at, tokens_between, write_token_files
+from saldo.llm.token_codes import encode_levels, read_token, read_token_files, token_at, tokens_between, write_token_files
 from saldo.llm.token_counts import token_counts
 from saldo.llm.tokenizing import count_tokens, encode_texts, share_tokenizer, tokenizer_file
 
@@ -67,6 +67,13 @@ def test_token_files_hold_documents_in_order(spark, odd_documents, no_documents,
         start += len(ids)
     write_token_files(no_documents, f"{tmp_path}/none", tokenizer_file("word_bpe_49k.json"))
     assert read_token_files(spark, f"{tmp_path}/none").count() == 0
+    every = np.concatenate([np.frombuffer(row["ids"], dtype="<u4") for row in found])
+    bounds = [found[len(found) // 2]["start"] + step for step in (-1, 0)]
+    for position in (0, *bounds, *random.Random(8).sample(range(start), 6), start - 1):
+        assert read_token(spark, f"{tmp_path}/tokens", position) == every[position]
+    for folder, position in (("tokens", start), ("tokens", -1), ("none", 0)):
+        with pytest.raises(IndexError):
+            read_token(spark, f"{tmp_path}/{folder}", position)
 
 
 def test_binary_lengths():
