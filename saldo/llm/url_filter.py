@@ -13,52 +13,47 @@ from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 HASHED_FEATURES = 1 << 14
-# Made-up URLs that teach the model what to block: advertising, gambling, pills, adult and copied pages.
-BLOCKED_URLS = """
-http://cheap-pills.example.com/en/12
-https://www.cheap-pills.example.org/de/order-now
-http://buy-pills-online.example.net/discount
-https://pharmacy-discount.example.com/cheap/viagra
-http://spam-farm.example.org/en/728
-https://www.spam-farm.example.com/fr/9?page=2
-http://link-farm.example.net/seo/backlinks
-https://free-casino.example.com/bonus
-http://best-casino-slots.example.org/en/win
-https://poker-bonus.example.net/jackpot
-http://adult-video.example.com/xxx/44
-https://xxx-cams.example.org/live
-http://free-download-crack.example.net/keygen
-https://torrent-warez.example.com/movies
-http://payday-loans.example.org/apply-now
-https://replica-watches.example.com/cheap
-http://click-ads.example.net/track?ref=x
-https://win-free-prize.example.org/claim
-http://ads-server.example.com/banner
-https://sports-bets.example.org/odds
+# Names of made-up sites, each with a page of theirs, that teach the model what to block: gambling, pills, adult pages,
+# pirated copies, quick loans, fake goods, link farms and advertising.
+BLOCKED_SITES = """
+online-casino bonus-codes|casino-royal free-spins|slots-jackpot play-now|poker-room join-bonus|sports-betting odds
+bet-tips sure-wins|roulette-win strategy-secret|bingo-bonus deposit|kasino-spiele freispiele|apuestas-gratis bono
+paris-sportifs bonus|lotto-winner claim-prize|cheap-viagra order-now|cialis-online no-prescription|pharmacy-discount buy-pills
+diet-pills lose-weight-fast|miracle-cure buy-now|steroids-shop cheap|generic-meds discount|potenzmittel rezeptfrei
+adult-videos free-xxx|xxx-tube hot|sex-cams live-girls|porn-movies hd|escort-girls city|nude-pics gallery|hot-singles meet-tonight
+erotik-chat live|webcam-sexy models|torrent-movies download-free|warez-cracks keygen|serial-keys crack|free-mp3-download full-album
+nulled-scripts download|streaming-gratis film-completo|payday-loans apply-now|fast-cash no-credit-check|bad-credit-loan instant
+kredit-sofort ohne-schufa|bitcoin-doubler invest|crypto-profit guaranteed|forex-robot make-money|make-money-fast from-home
+get-rich-quick secret|replica-watches cheap-rolex|fake-handbags outlet|cheap-jerseys wholesale|designer-outlet discount-sale
+buy-followers instagram|buy-backlinks seo-rank|link-farm directory-submit|seo-spam keywords|article-spinner free
+traffic-exchange clicks|ad-server banner|adserver click-track|ads-network popunder|click-tracker redirect|popup-ads campaign
+affiliate-offers promo|free-gift-card survey|win-iphone claim-now|free-prize congratulations|essay-writing-service buy-essay
+fake-diploma buy-online|hacked-accounts cheap|spy-phone-app track|psychic-reading free-minutes|doorway-pages keyword-list
 """
-ALLOWED_URLS = """
-https://www.example.com/en/148.html
-http://blog.example.org/fr/414
-https://m.example.net/es/797
-https://news.example.com/2024/05/elections
-http://library.example.org/catalogue/history
-https://docs.example.net/guide/install
-https://university.example.org/research/papers/12
-http://museum.example.com/de/collection
-https://weather.example.net/en/today
-https://www.recipes.example.com/soup/77.html
-http://blog.gardening.example.org/en/853
-https://city-council.example.net/minutes/2023
-https://m.therapy.example.com/en/474.html
-http://www.thether.example.org/es/533
-https://anderen.example.net/de/612
-https://blog.nation.example.com/fr/65.html
-http://open-data.example.org/tables/3
-https://encyclopedia.example.com/wiki/bridge
-http://northern.example.com/en/6
-https://orchard.example.com/fr/31
-http://orchestra.example.com/en/205
+# Likewise ordinary sites of many kinds, in several languages.
+ORDINARY_SITES = """
+city-library catalogue|daily-news politics|morning-post world|university-press journals|physics-department research
+history-museum exhibitions|art-gallery collection|national-archive records|weather-service forecast|primary-school timetable
+public-health vaccination|hospital-north departments|dental-clinic appointments|county-council minutes|parliament debates
+railway-timetable stations|airport-info departures|bus-routes map|travel-notes lisbon|mountain-hikes trail-guide|camping-lakes sites
+garden-club roses|vegetable-patch tomatoes|home-cooking lentil-soup|bread-baking sourdough|wine-cellar regions|coffee-roaster about
+bird-watching species|wildlife-trust otters|horse-riding lessons|dog-training puppies|fishing-club rivers|beekeeping hives
+football-league results|chess-society openings|running-group marathon|swimming-pool hours|cycling-tours routes|yoga-studio classes
+orchestra-hall concerts|folk-music archive|film-review drama|theatre-company tickets|poetry-corner sonnets|book-reviews novels
+linux-handbook install|python-guide functions|open-source projects|database-manual queries|web-standards reference|math-forum algebra
+chemistry-notes acids|astronomy-today planets|geology-field rocks|economics-blog inflation|law-review contracts|philosophy-essays ethics
+language-course grammar|dictionary-online words|translation-help idioms|job-market vacancies|small-business taxes|bank-branch contact
+insurance-advice claims|legal-aid tenants|building-materials bricks|carpenter-workshop tables|plumbing-tips taps|electric-cars charging
+bicycle-repair brakes|camera-lenses tests|phone-support settings|furniture-maker chairs|shoe-shop sizes|toy-store puzzles
+children-stories dragon|parents-forum sleep|church-parish services|volunteer-centre help|charity-kitchen donate|youth-club events
+stadtbibliothek katalog|tageszeitung wirtschaft|gemeinde-rat sitzungen|volkshochschule kurse|wanderwege alpen|kochrezepte suppen
+heimatverein geschichte|krankenhaus abteilungen|naturschutz vereine|buchhandlung neuheiten|bibliotheque-municipale horaires
+journal-local actualites|recettes-maison potages|mairie-village conseil|musee-histoire visites|jardin-botanique plantes
+universite-lettres cours|biblioteca-central libros|noticias-diarias cultura|cocina-casera sopas|ayuntamiento agenda
+museo-arte salas|escuela-musica horarios|senderismo rutas|ciencia-abierta articulos|personal-diary october|family-tree ancestors
 """
+# Both kinds of site get the same hosts and paths around their names, so that only the names tell them apart.
+URL_FORMS = ("https://www.{site}.example.com/{page}", "http://{site}.example.org/en/{page}", "https://m.{site}.example.net/{page}.html")
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -70,8 +65,11 @@ def split_url(url: Column) -> tuple[Column, Column]:
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The small table of labelled URLs that comes with the library: url, label (1 blocks)."""
-    lists = [F.struct(F.lit(text).alias("urls"), F.lit(label).alias("label")) for text, label in ((BLOCKED_URLS, 1.0), (ALLOWED_URLS, 0.0))]
-    return spark.range(1).select(F.inline(F.array(*lists))).select(F.explode(F.split(F.trim("urls", F.lit("\n")), "\n")).alias("url"), "label")
+    lists = [F.struct(F.lit(text.strip()).alias("sites"), F.lit(label).alias("label")) for text, label in ((BLOCKED_SITES, 1.0), (ORDINARY_SITES, 0.0))]
+    sites = spark.range(1).select(F.inline(F.array(*lists))).select(F.explode(F.split("sites", r"[|\n]")).alias("site"), "label")
+    forms = sites.select(F.split("site", " ").alias("names"), "label", F.explode(F.array(*map(F.lit, URL_FORMS))).alias("form"))
+    named = F.replace(F.replace("form", F.lit("{site}"), F.col("names")[0]), F.lit("{page}"), F.col("names")[1])
+    return forms.select(named.alias("url"), "label")
 
 
 def _with_grams(urls: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from corpus_rows import documents, sentence
 
 from saldo.llm import source_mix
@@ -122,6 +123,35 @@ def test_url_parts_rules_and_model(spark):
     assert judge_urls(pages.limit(0), RULES, model).count() == 0
 
 
+# Made-up URLs that the model does not learn from.
+UNSEEN_BLOCKED = """
+https://bestcasino.example/welcome-bonus http://poker-stars-club.test/en/deposit-bonus https://www.viagra-shop.test/cheap
+https://discount-pills.example/order http://free-porn.test/videos https://xxxlive.example/cams https://movie-torrents.test/free-download
+http://crack-keygen.example/photo-editor https://instantloans.test/bad-credit https://replica-bags.example/outlet-sale
+https://betting-odds-today.test/football http://ads.clicktrack.example/banner/12 https://win-a-free-phone.test/claim
+https://cheap-backlinks.example/seo http://crypto-doubler.test/guaranteed-profit https://slots4you.example/jackpot
+https://adult-dating.test/hot-singles http://buy-steroids.example/discount https://make-cash-fast.test/secret https://popads.example/campaign
+"""
+UNSEEN_ORDINARY = """
+https://townlibrary.example/opening-hours http://evening-news.test/en/economy https://www.science-museum.test/tickets
+https://river-walks.example/maps http://soup-recipes.test/leek-and-potato https://javaguide.example/classes https://village-school.test/teachers
+http://medieval-history.example/castles https://localhospital.test/visitors https://violin-lessons.example/beginners
+https://housing-advice.test/rent http://sailing-club.example/weather https://biology-notes.test/cells https://stadtmuseum.example/ausstellung
+https://cuisine-familiale.test/tartes http://noticias-locales.example/deportes https://knitting-patterns.test/scarf
+https://train-times.example/stations http://garden-tools.test/spades https://statistics-office.example/population
+"""
+
+
+def test_url_model_judges_unseen_sites(spark):
+    urls = [(url, verdict) for text, verdict in ((UNSEEN_BLOCKED, "block"), (UNSEEN_ORDINARY, "allow")) for url in text.split()]
+    pages = spark.createDataFrame([(i, url) for i, (url, _) in enumerate(urls)], "page_id long, url string")
+    learned = labelled_urls(spark)
+    assert learned.filter(F.col("url").isin([url for url, _ in urls])).count() == 0 and learned.filter("url like '%{%' or url is null").count() == 0
+    found = {row["page_id"]: row["verdict"] for row in judge_urls(pages, [], train_url_model(learned)).collect()}
+    wrong = [url for i, (url, verdict) in enumerate(urls) if found[i] != verdict]
+    assert len(wrong) <= 0.1 * len(urls), wrong
+
+
 def test_targets_share_by_weight_below_the_bound():
     assert share_targets([100, 100, 100], [1, 2, 3]) == pytest.approx([50, 100, 150])
     assert share_targets([10, 1000, 1000], [3, 1, 1]) == pytest.approx([30, 990, 990])
