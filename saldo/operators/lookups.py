@@ -91,9 +91,11 @@ def single_version_by_day(accounts: DataFrame, first: dt.date, last: dt.date) ->
 
     Callers join this to the rows that use a version and then apply
     :func:`require_single_version`, so only rows that actually depend on an
-    ambiguous version fail the job.
+    ambiguous version fail the job.  The rows are many times those of the table
+    that they come from, so joins are told to sort them rather than to send them
+    whole to every task.
     """
-    per_day = versions_by_day(accounts, first, last)
+    per_day = versions_by_day(accounts, first, last).hint("merge")
     return per_day.select(
         "account_rk", "on_date", "versions",
         *[F.col(f"v.{c}").alias(c) for c in ("account_number", "char_type", "currency_rk", "currency_code")])
