@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from ledger_builder import account, posting, snapshot, write_ledger
 from saldo.plans import controls
 
@@ -21,3 +23,9 @@ def test_versions_of_every_day_are_not_broadcast(spark, tmp_path):
     found = controls.turnover_by_ledger_day(spark, _ledger(spark, tmp_path))
     assert "SortMergeJoin" in _plan(found)
     assert [(row["on_date"].day, row["accounts"]) for row in sorted(found.collect())] == [(2, 2), (4, 1)]
+
+
+def test_legs_are_counted_before_they_are_matched(spark, tmp_path):
+    found = controls.orphan_posting_legs(spark, _ledger(spark, tmp_path))
+    assert "Join" not in _plan(found)
+    assert [tuple(row) for row in found.collect()] == [(3, 0, 1, dt.date(2018, 1, 4), dt.date(2018, 1, 4))]
