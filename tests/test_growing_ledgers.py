@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from helpers import normalized
 from ledger_builder import account, posting, snapshot, write_ledger
+from saldo.operators import balances
 from saldo.plans import controls
+from saldo.plans.jobs import LedgerRun
 
 
 def _plan(frame) -> str:
@@ -29,3 +32,13 @@ def test_legs_are_counted_before_they_are_matched(spark, tmp_path):
     found = controls.orphan_posting_legs(spark, _ledger(spark, tmp_path))
     assert "Join" not in _plan(found)
     assert [tuple(row) for row in found.collect()] == [(3, 0, 1, dt.date(2018, 1, 4), dt.date(2018, 1, 4))]
+
+
+def test_account_days_are_dealt_to_more_tasks_as_they_grow(spark, tmp_path, monkeypatch):
+    run, span = LedgerRun.fresh(spark, _ledger(spark, tmp_path), "growing"), (dt.date(2018, 1, 1), dt.date(2018, 1, 31))
+    usual = normalized(run.balance_history(*span).collect())
+    monkeypatch.setattr(balances, "TASK_DAYS", 1)
+    dealt = run.balance_history(*span)
+    # Two versions of 31 days each.
+    assert "hashpartitioning(account_rk" in _plan(dealt) and ", 62), REPARTITION_BY_NUM" in _plan(dealt)
+    assert normalized(dealt.collect()) == usual
