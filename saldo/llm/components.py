@@ -27,8 +27,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Returns node and component.  Each round gives nodes the least label around them and then that node's own
     label, so that rounds grow with the logarithm of a component's width.  Rounds end when no label changes.
+    `links` is computed once, so it may hold other links with the same components whenever it is computed.
     """
-    both = links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).filter("a != b").distinct()
+    directions = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = links.filter("a != b").select(F.inline(directions)).distinct()
     both = written(both, "links")
     labels = written(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("component")), "labels")
     while True:

@@ -172,12 +172,13 @@ def _spanning(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Tabl
 def _cut(rows: DataFrame, key: str, cuts: F.Column, columns: list[str]) -> DataFrame:
     """Deal a region's rows to pairs of cuts, so that any two rows meet, and sort partitions by them.
 
-    One hash stands for region and cuts.  Should two be equal, more rows than needed are compared.
+    One hash stands for region and cuts.  Should two be equal, more rows than needed are compared.  Rows are also sorted by
+    node, so that a task that runs again finds the same links.
     """
     mine = F.pmod(F.xxhash64("node"), F.col("cuts")).cast("long")
     dealt = rows.withColumn("cuts", cuts).withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)))
     keyed = dealt.select(F.xxhash64(key, F.least("mine", "other"), F.greatest("mine", "other")).alias("key"), *columns)
-    return keyed.repartition("key").sortWithinPartitions("key")
+    return keyed.repartition("key").sortWithinPartitions("key", "node")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

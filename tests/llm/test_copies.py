@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus_rows import documents
 
@@ -94,3 +95,16 @@ def test_components_of_a_long_chain_and_none(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 95)], "a long, b long")
     assert {tuple(row) for row in connected_components(links).collect()} == {(i, 0) for i in range(41)} | {(i, 90) for i in (90, 95, 100)}
     assert connected_components(links.limit(0)).count() == 0
+
+
+def test_components_of_links_that_differ_when_computed_again(spark, tmp_path):
+    def star(batches):
+        # The nodes stay joined, but around another one each time.
+        centre = len(list(tmp_path.iterdir()))
+        (tmp_path / str(centre)).touch()
+        for _ in batches:
+            others = [node for node in range(6) if node != centre]
+            yield pa.RecordBatch.from_pydict({"a": others, "b": [centre] * 5})
+
+    links = spark.range(1, numPartitions=1).mapInArrow(star, "a long, b long")
+    assert {tuple(row) for row in connected_components(links).collect()} == {(i, 0) for i in range(6)}
