@@ -42,3 +42,12 @@ def test_account_days_are_dealt_to_more_tasks_as_they_grow(spark, tmp_path, monk
     # Two versions of 31 days each.
     assert "hashpartitioning(account_rk" in _plan(dealt) and ", 62), REPARTITION_BY_NUM" in _plan(dealt)
     assert normalized(dealt.collect()) == usual
+
+
+def test_account_days_are_bounded_as_soon_as_cores_get_too_many(spark, tmp_path, monkeypatch):
+    run = LedgerRun.fresh(spark, _ledger(spark, tmp_path), "growing")
+    monkeypatch.setattr(balances, "TASK_DAYS", 10)
+    dealt = run.balance_history(dt.date(2018, 1, 1), dt.date(2018, 1, 31))
+    # More tasks than cores, but fewer than the session's shuffle partitions, which may be merged.
+    assert spark.sparkContext.defaultParallelism < 7 < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert ", 7), REPARTITION_BY_NUM" in _plan(dealt)
