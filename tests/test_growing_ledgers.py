@@ -6,7 +6,7 @@ import datetime as dt
 
 from helpers import normalized
 from ledger_builder import account, posting, snapshot, write_ledger
-from saldo.operators import balances
+from saldo.operators import balances, corrections
 from saldo.plans import controls
 from saldo.plans.jobs import LedgerRun
 
@@ -51,3 +51,13 @@ def test_account_days_are_bounded_as_soon_as_cores_get_too_many(spark, tmp_path,
     # More tasks than cores, but fewer than the session's shuffle partitions, which may be merged.
     assert spark.sparkContext.defaultParallelism < 7 < int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert ", 7), REPARTITION_BY_NUM" in _plan(dealt)
+
+
+def test_account_days_of_corrections_are_bounded_too(spark, tmp_path, monkeypatch):
+    run, seen = LedgerRun.fresh(spark, _ledger(spark, tmp_path), "growing"), []
+    monkeypatch.setattr(balances, "TASK_DAYS", 10)
+    rolled = corrections.rolled_balances
+    monkeypatch.setattr(corrections, "rolled_balances", lambda *args: seen.append(rolled(*args)) or seen[-1])
+    run.write_opening()
+    run.correct_balances(run.ledger.postings(), 0, dt.date(2018, 1, 1), dt.date(2018, 1, 31))
+    assert ", 7), REPARTITION_BY_NUM" in _plan(seen[0])
