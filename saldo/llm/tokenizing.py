@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 from saldo.llm.words import split_words
 
 # Words a Python worker remembers between slices; beyond that, rarer words are encoded again.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 100_000
 # Distinct words that the tokenizer gets as one text.
 WORDS_PER_CALL = 4_000
 # A control character that ends each word where many are encoded as one text.

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from saldo.llm.binary_packing import binary_lengths, pack_by_length
 from saldo.llm.token_codes import encode_levels, read_token, read_token_files, token_at, tokens_between, write_token_files
 from saldo.llm.token_counts import token_counts
-from saldo.llm.tokenizing import count_tokens, encode_texts, share_tokenizer, tokenizer_file
+from saldo.llm.tokenizing import count_tokens, encode_texts, load_tokenizer, share_tokenizer, tokenizer_file
 
 LETTERS = [*" \n\t ab'sÉ1.\x01<|>é,àÀíßÖ÷ ", "<|endoftext|>", "<|STARTOFTEXT|>", "hello", "\u00a0", "\u3000", "\x1d", "  ", "don't", "İ", "\u0301"]
 
@@ -97,3 +97,11 @@ def test_packed_pieces_cover_each_document_once(odd_documents, no_documents):
             start += length
     assert found == wanted
     assert pack_by_length(no_documents, tokenizer_file("word_bpe_49k.json")).count() == 0
+
+
+def test_words_that_a_worker_remembers_are_bounded(spark):
+    shared = share_tokenizer(spark, tokenizer_file("word_bpe_49k.json"))
+    for start in range(0, 240_000, 60_000):
+        encode_texts(pa.array([" ".join(f"q{i}" for i in range(start, start + 60_000))]), shared, 2)
+    # The last words that are taken in come with the others of their slice.
+    assert len(load_tokenizer(shared)[1]) < 100_000 + 60_000
