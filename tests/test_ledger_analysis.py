@@ -9,9 +9,11 @@ from decimal import Decimal
 from itertools import combinations, permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import normalized
 from ledger_builder import account, chart_row, d, posting, rate, snapshot, write_ledger
+from saldo.operators import column_rules as column_rules_module
 from saldo.operators.column_rules import breaking_rows, column_rules
 from saldo.operators.differences import differing_rows
 from saldo.operators.reversals import reversed_postings
@@ -151,3 +153,14 @@ def test_column_rules_equal_a_search_of_all(spark, sf0001, name):
         odd = breaking_rows(rows, rule)
         shared = Counter(tuple(row[name] for name in rule.determinant) for row in rows.collect())
         assert odd.count() == rule.broken_rows and max(shared.values()) > 1
+
+
+def test_column_rules_spread_rows_of_one_file_and_count_every_break(spark, monkeypatch):
+    monkeypatch.setattr(column_rules_module, "TASK_ROWS", 500)
+    # Every key occurs twice; 90 of 2,000 rows break the first rule, 110 would break the second.
+    rows = spark.range(2000, numPartitions=1).select(
+        F.expr("id % 1000").alias("key"), F.expr("id % 1000 % 70 + if(id < 90, 100, 0)").alias("held"), F.expr("id % 1000 % 70 + if(id < 110, 100, 0)").alias("broken"), "id")
+    assert column_rules_module._hashed(rows, 2000).rdd.getNumPartitions() == 5
+    rules = {(",".join(rule.determinant), rule.dependent, rule.shared_rows, rule.broken_rows) for rule in column_rules(rows)}
+    assert rules == plain_rules(set(map(tuple, rows.collect())), rows.columns)
+    assert ("key", "held", 2000, 90) in rules
