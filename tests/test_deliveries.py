@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from ledger_builder import EXTRACT_LINES, account, d, posting, rate, snapshot, write_ledger
-from saldo.plans import loading
+from saldo.plans import jobs, loading
 from saldo.plans.jobs import LedgerRun
+from saldo.streaming import marts
 from saldo.streaming.ingest import deliver_files, ingested, start_ingest_to_marts
 
 POSTING_HEADER = "OPER_DATE;CREDIT_ACCOUNT_RK;DEBET_ACCOUNT_RK;CREDIT_AMOUNT;DEBET_AMOUNT"
@@ -63,5 +64,22 @@ def test_posting_files_reach_both_marts(spark, tmp_path):
     assert ingested(run.warehouse).count() == 4
 
 
+def test_posting_files_are_summed_once_for_both_marts(spark, tmp_path, monkeypatch):
+    folder = write_ledger(
+        spark, tmp_path / "ledger", accounts=[account(1, "20573810000000000001", "А", 1, "643")],
+        balance_snapshots=[snapshot(1, 1, 100)], postings=[posting("2018-01-02", 2, 1, 10, 10)])
+    run = LedgerRun.fresh(spark, folder, "summed-once")
+
+    def summed_again(*_: object) -> None:
+        raise AssertionError("balances sum the postings again")
+
+    monkeypatch.setattr(jobs, "turnover_amounts", summed_again)
+    monkeypatch.setattr(marts, "turnover_amounts", summed_again)
+    source = str(tmp_path / "arrivals")
+    deliver_files(spark.createDataFrame(extract_rows({"ft_posting_f__1.csv": [POSTING_HEADER, "03-01-2018;2;1;5;5"]}), EXTRACT_LINES), source)
+    start_ingest_to_marts(run, source, str(tmp_path / "checkpoint"), d("2018-01-01"), d("2018-01-04")).awaitTermination()
+    assert balances_of(run, 1) == [100, 100, 110, 115, 115]
+
+
 def balances_of(run: LedgerRun, account_rk: int) -> list:
     return [row["balance_out"] for row in run.balance_mart().where(f"account_rk = {account_rk}").orderBy("on_date").collect()]
