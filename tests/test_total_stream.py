@@ -24,3 +24,11 @@ def test_streamed_totals_equal_turnover_after_a_restart(spark, tmp_path):
     kept = run.ledger.postings().where(f"loaded_at < '{dt.datetime(2018, 2, 21)}'")
     expected = account_turnover(kept, run.ledger.snapshots(), run.ledger.rates())
     assert normalized(streamed_turnover(run).collect()) == normalized(expected.collect())
+
+
+def test_totals_are_kept_on_disk_rather_than_on_the_heap(spark, tmp_path):
+    folder = write_ledger(spark, tmp_path / "ledger", postings=[posting("2018-01-03", 1, 2, 5, 6)], balance_snapshots=[snapshot(1, 1, 0)])
+    stream = spark.readStream.schema(POSTINGS_STORED).parquet(f"{folder}/postings.parquet")
+    query = start_total_stream(LedgerRun.fresh(spark, folder, "totals"), stream, str(tmp_path / "checkpoint"), late_days=10)
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
