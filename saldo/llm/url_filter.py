@@ -11,6 +11,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saldo.session import new_workdir
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 HASHED_FEATURES = 1 << 14
 # Names of made-up sites, each with a page of theirs, that teach the model what to block: gambling, pills, adult pages,
@@ -87,7 +89,10 @@ def train_url_model(labelled: DataFrame) -> PipelineModel:
     """Fit logistic regression to a small table of url and label (1 blocks), which needs both labels."""
     hashed = HashingTF(inputCol="_grams", outputCol="_features", numFeatures=HASHED_FEATURES, binary=True)
     model = LogisticRegression(featuresCol="_features", labelCol="label", probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_blocks", regParam=0.01, maxIter=30)
-    return Pipeline(stages=[hashed, model]).fit(_with_grams(labelled))
+    # A fitted model holds its session, which tasks cannot take once it has observed a write; a stored one does not.
+    path = new_workdir(labelled.sparkSession, "url-model")
+    Pipeline(stages=[hashed, model]).fit(_with_grams(labelled)).save(path)
+    return PipelineModel.load(path)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], model: PipelineModel) -> DataFrame:
